@@ -1,0 +1,33 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str] | Column,
+    how: str = "inner",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it is small.
+
+    ``small`` is typically derived from metadata (one row per schema pair) and
+    is cached while its rows are counted. When it holds at most ``row_limit``
+    rows it is broadcast, so a key that holds much of ``big`` causes no skewed
+    shuffle partition. Beyond the limit the join shuffles both sides and relies
+    on adaptive execution to split skewed partitions.
+    """
+    small = small.cache()
+    if small.count() <= row_limit:
+        return big.join(F.broadcast(small), on, how)
+    small.unpersist()
+    return big.join(small, on, how)
