@@ -37,8 +37,11 @@ def _variant_type() -> tuple[type, ...]:
 
 def comparable(field: T.StructField) -> Column:
     """An expression equal for two values exactly when the values are equal."""
-    c = col(field.name)
-    dt = field.dataType
+    return comparable_value(col(field.name), field.dataType)
+
+
+def comparable_value(c: Column, dt: T.DataType) -> Column:
+    """``c`` (of type ``dt``) as a value that can be grouped and compared."""
     variant = _variant_type()
     if variant and _holds(dt, variant):
         return F.to_json(c) if not isinstance(dt, variant) else c.cast("string")

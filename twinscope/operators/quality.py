@@ -208,13 +208,18 @@ def duplicate_groups(df: DataFrame) -> DataFrame:
     return grouped.where(F.col("copies") > 1)
 
 
+# log2 of the HLL sketch's bucket count: 2^16 buckets give about 0.4% error.
+HLL_LG_K = 16
+
+
 def approx_distinct_rows(
-    tables: Mapping[str, DataFrame] | TableSet, rsd: float = 0.005
+    tables: Mapping[str, DataFrame] | TableSet, lg_k: int = HLL_LG_K
 ) -> DataFrame:
-    """Exact row count and a HyperLogLog++ estimate of distinct whole rows.
+    """Exact row count and a HyperLogLog estimate of distinct whole rows.
 
     The estimate sizes a duplicate check without its shuffle: each partition
-    keeps a fixed-size sketch, so the cost is one scan per table.
+    keeps a fixed-size sketch of 64-bit row hashes (NULL positions included),
+    and the sketches merge, so the cost is one scan per table.
     """
     if isinstance(tables, TableSet):
         tables = tables.tables
@@ -227,7 +232,9 @@ def approx_distinct_rows(
         frames.append(
             df.agg(
                 F.count(F.lit(1)).alias("rows"),
-                F.approx_count_distinct(row_id, rsd).cast("double").alias("approx_distinct_rows"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(row_id, lg_k))
+                .cast("double")
+                .alias("approx_distinct_rows"),
             ).select(F.lit(name).alias("table_name"), "rows", "approx_distinct_rows")
         )
     if spark is None:
