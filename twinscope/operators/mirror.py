@@ -24,10 +24,10 @@ target is replaced only with ``overwrite=True`` (or continued with
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from twinscope.functions.rows import checksum_aggregates
@@ -183,6 +183,7 @@ def mirror_schema(
     resume: bool = False,
     location: str | None = None,
     fmt: str = "parquet",
+    parallel_tables: int = 8,
 ) -> DataFrame:
     """Copy every table of ``source`` into the namespace ``target``.
 
@@ -206,13 +207,16 @@ def mirror_schema(
             spark.sql(f"DROP TABLE IF EXISTS {_qualified(target, t.name)}")
         elif overwrite and not resume:
             spark.sql(f"DROP TABLE IF EXISTS {_qualified(target, t.name)}")
-    rows = []
-    for table in source.names():
+    def copy(table: str) -> tuple[str, int, int, str]:
         done = _complete_in_target(spark, source, table, target) if resume else None
         if done is not None:
-            rows.append((table, done[0], done[1], SUCCESS))
-            continue
-        rows.append((table, *_copy_table(spark, source, table, target, fmt)))
+            return (table, done[0], done[1], SUCCESS)
+        return (table, *_copy_table(spark, source, table, target, fmt))
+
+    # Tables are copied side by side: each copy is its own Spark job, and
+    # concurrent jobs keep the cluster busy while one table finishes.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_tables, len(source.tables)))) as pool:
+        rows = list(pool.map(copy, source.names()))
     present = {t.name.upper() for t in spark.catalog.listTables(target) if not t.isTemporary}
     checked = [
         (name, src_rows, copied, status if name.upper() in present else PARTIAL)
