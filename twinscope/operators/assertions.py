@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twinscope.operators.kpis import both_sides
 from twinscope.operators.rules import Cell, Probe, evaluate
 from twinscope.sources.tableset import TableSet
 
@@ -164,8 +165,7 @@ def test_regression(
     """Distinct tests whose status differs between the schemas, or whose actual
     text differs while neither side is an error."""
     tests = list(dict.fromkeys(load_tests(test_cases)))
-    s_rows = run_loaded(spark, source, tests)
-    c_rows = run_loaded(spark, clone, tests)
+    s_rows, c_rows = both_sides(lambda schema: run_loaded(spark, schema, tests), spark, source, clone)
     out = []
     for s, c in zip(s_rows, c_rows):
         s_actual, s_status = s[4], s[5]

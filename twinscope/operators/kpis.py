@@ -18,6 +18,7 @@ position, so repeated rows repeat in the report.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 
 from twinscope.functions.types import is_floating, is_numeric
 from twinscope.operators.rules import NO_ROW, Cell, Probe, evaluate
+from twinscope.session import sql_conf
 from twinscope.sources.tableset import TableSet
 
 VALUES_SCHEMA = T.StructType(
@@ -49,6 +51,14 @@ COMPARE_SCHEMA = T.StructType(
 MATCH, MISMATCH, ERROR = "Match", "Mismatch", "Error"
 
 
+def both_sides(run, spark: SparkSession, source: TableSet, clone: TableSet):
+    """Run ``run`` on both schemas at once; their Spark jobs share the cluster."""
+    with sql_conf(spark, "spark.sql.ansi.enabled", "true"), ThreadPoolExecutor(2) as pool:
+        s_future = pool.submit(run, source)
+        c_future = pool.submit(run, clone)
+        return s_future.result(), c_future.result()
+
+
 def load_kpis(kpis: DataFrame) -> list[tuple[int | None, str | None, str | None]]:
     """The KPI definitions: a rule table, small by nature, read to the driver."""
     return [
@@ -133,8 +143,9 @@ def kpi_compare(
     if tolerance < 0 or math.isnan(tolerance):
         raise ValueError("tolerance must be 0 or more")
     definitions = load_kpis(kpis)
-    s_cells = evaluate_kpis(spark, source, definitions)
-    c_cells = evaluate_kpis(spark, clone, definitions)
+    s_cells, c_cells = both_sides(
+        lambda schema: evaluate_kpis(spark, schema, definitions), spark, source, clone
+    )
     rows = []
     for (kpi_id, name, _), s_cell, c_cell in zip(definitions, s_cells, c_cells):
         diff, status = compare_cells(s_cell, c_cell, tolerance)

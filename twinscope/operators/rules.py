@@ -28,6 +28,7 @@ from __future__ import annotations
 import re
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -43,6 +44,8 @@ NO_ROW = "no row: the query returned no row"
 DEFAULT_BATCH = 64
 # A batch that fails at run time is split into this many parts, run at once.
 SPLIT_WAYS = 8
+# Rules analysed at once on the driver.
+ANALYSIS_THREADS = 8
 
 
 @dataclass(frozen=True)
@@ -199,18 +202,25 @@ def evaluate(
         distinct.setdefault(key, len(distinct))
     results: dict[int, Cell] = {}
     with sql_conf(spark, "spark.sql.ansi.enabled", "true"), Binding(spark, schema) as binding:
-        pending: list[tuple[int, Column, T.DataType]] = []
-        for (statement, expected), i in distinct.items():
+
+        def analyse(item: tuple[tuple[str | None, str | None], int]):
+            (statement, expected), i = item
             if statement is None:
-                results[i] = Cell(error=MISSING_STATEMENT)
-                continue
+                return i, Cell(error=MISSING_STATEMENT)
             try:
-                df = binding.query(statement)
-                column, dtype = _probe_column(df, expected)
+                return i, _probe_column(binding.query(statement), expected)
             except Exception as exc:  # parse and analysis errors belong to one rule
-                results[i] = Cell(error=error_text(exc))
-                continue
-            pending.append((i, column, dtype))
+                return i, Cell(error=error_text(exc))
+
+        # Rules are parsed and analysed on the driver, several at a time.
+        with ThreadPoolExecutor(max_workers=ANALYSIS_THREADS) as pool:
+            analysed = list(pool.map(analyse, distinct.items()))
+        pending: list[tuple[int, Column, T.DataType]] = []
+        for i, outcome in analysed:
+            if isinstance(outcome, Cell):
+                results[i] = outcome
+            else:
+                pending.append((i, *outcome))
         for start in range(0, len(pending), batch_size):
             _run_batch(spark, pending[start : start + batch_size], results)
     return [results[distinct[k]] for k in keys]

@@ -34,8 +34,15 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
 
 @contextlib.contextmanager
 def sql_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Set a SQL setting for the duration of a block, then restore it."""
+    """Set a SQL setting for the duration of a block, then restore it.
+
+    Nothing is changed when the setting already has the value, so blocks that
+    run at once in several threads and agree on the value do not interfere.
+    """
     before = spark.conf.get(key, None)
+    if before == value:
+        yield
+        return
     spark.conf.set(key, value)
     try:
         yield

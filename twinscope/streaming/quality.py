@@ -1,79 +1,62 @@
 """Row-count and duplicate checks kept current while a table arrives as a stream.
 
-The duplicate check needs, for every distinct row, how often it has been seen.
-That count lives in Spark's state store, keyed by the whole row: a custom
-stateful operator (``applyInPandasWithState``) adds each micro-batch's copies
-to the row's count and emits only the change it causes, one small delta per
-distinct row of the batch: rows added, and +1 when the row just reached its
-second copy (a new duplicate group).
-
-``foreachBatch`` sums the deltas of a micro-batch and writes them under that
-batch's id, replacing what a failed attempt of the same batch wrote. With the
-query's checkpoint (offsets and state) this makes the totals exactly-once: a
-restarted query resumes after the last committed batch and never recounts.
-
-The current checks are the sums of all written deltas.
+One streaming aggregation keeps, in Spark's state store, the number of copies
+of every distinct row and, through an empty grouping set next to the whole-row
+one, the number of all rows. In update mode each micro-batch emits the new
+totals of the groups it touched: the running row count, and every distinct row
+it touched with its copies so far.
+
+``foreachBatch`` keeps two small things per micro-batch, written under the
+batch's id so that a replayed batch replaces its earlier attempt: the running
+row count, and the touched rows that now have two or more copies. The current
+duplicate check counts the distinct rows among those; rows seen once never
+leave the state store. Everything runs in the JVM, and the query's checkpoint
+(offsets and state) makes the result exactly-once across restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from twinscope.functions.rows import col, comparable
 from twinscope.operators.quality import _details, _duplicate_struct, _row_count_struct
 
-DELTA_SCHEMA = T.StructType(
-    [T.StructField("d_rows", T.LongType()), T.StructField("d_groups", T.LongType())]
-)
-STATE_SCHEMA = T.StructType([T.StructField("seen", T.LongType())])
+ROW_GROUP, ALL_ROWS = "row", "all"
 
 
 def _state_key(field: T.StructField) -> Column:
-    """A whole-row key whose bytes are equal exactly when the values are equal.
+    """A whole-row key whose stored form is equal exactly when the values are.
 
-    State keys compare by their binary form, so NaN and -0.0 are normalised
-    here (grouping in a batch query does this by itself).
+    NaN and -0.0 are normalised explicitly, so the key does not depend on
+    how a writer encoded them.
     """
     value = comparable(field)
     if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
         c = col(field.name)
-        value = F.when(F.isnan(c), F.lit(float("nan")).cast(field.dataType)).when(
-            c == 0, F.lit(0.0).cast(field.dataType)
-        ).otherwise(c)
+        value = (
+            F.when(F.isnan(c), F.lit(float("nan")).cast(field.dataType))
+            .when(c == 0, F.lit(0.0).cast(field.dataType))
+            .otherwise(c)
+        )
     return value
 
 
-def row_deltas(stream: DataFrame) -> DataFrame:
-    """The stream as per-row deltas of (rows, duplicate groups)."""
+def copy_counts(stream: DataFrame) -> DataFrame:
+    """Running copies per distinct row plus one running total of all rows.
+
+    Columns: k0..kN (the row), ``copies`` and ``level`` ('row' or 'all').
+    """
     keys = [_state_key(f).alias(f"k{i}") for i, f in enumerate(stream.schema.fields)]
     keyed = stream.select(*keys)
-
-    # Defined here so that it ships to the Python workers by value, needing
-    # nothing but pandas there.
-    def count_copies(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        added = sum(len(b) for b in batches)
-        seen = state.get[0] if state.exists else 0
-        total = seen + added
-        state.update((total,))
-        became_duplicate = 1 if seen < 2 <= total else 0
-        yield pd.DataFrame({"d_rows": [added], "d_groups": [became_duplicate]})
-
-    return keyed.groupBy(*keyed.columns).applyInPandasWithState(
-        count_copies,
-        DELTA_SCHEMA,
-        STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
+    names = keyed.columns
+    counted = keyed.groupingSets([names, []], *names).agg(
+        F.count(F.lit(1)).alias("copies"), F.grouping_id().alias("_gid")
     )
+    level = F.when(F.col("_gid") == 0, ROW_GROUP).otherwise(ALL_ROWS)
+    return counted.select(*names, "copies", level.alias("level"))
 
 
 def start_quality_stream(
@@ -86,14 +69,11 @@ def start_quality_stream(
     base = progress_folder.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.agg(
-            F.coalesce(F.sum("d_rows"), F.lit(0)).cast("bigint").alias("d_rows"),
-            F.coalesce(F.sum("d_groups"), F.lit(0)).cast("bigint").alias("d_groups"),
-        )
-        totals.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        kept = batch.where((F.col("level") == ALL_ROWS) | (F.col("copies") >= 2))
+        kept.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
 
     writer = (
-        row_deltas(stream)
+        copy_counts(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_folder)
         .foreachBatch(write_batch)
@@ -107,12 +87,12 @@ def current_checks(
     spark: SparkSession, progress_folder: str, table_name: str, min_rows: int = 1
 ) -> DataFrame:
     """The row-count and duplicate checks as of the last committed batch."""
-    progress = spark.read.schema(
-        "d_rows bigint, d_groups bigint, batch_id bigint"
-    ).parquet(progress_folder)
+    progress = spark.read.parquet(progress_folder)
+    keys = [c for c in progress.columns if c.startswith("k") and c[1:].isdigit()]
+    is_row = F.col("level") == ROW_GROUP
     profile = progress.agg(
-        F.coalesce(F.sum("d_rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum("d_groups"), F.lit(0)).cast("bigint").alias("duplicate_groups"),
+        F.coalesce(F.max(F.when(~is_row, F.col("copies"))), F.lit(0)).cast("bigint").alias("rows"),
+        F.count_distinct(F.when(is_row, F.struct(*keys))).cast("bigint").alias("duplicate_groups"),
     )
     return _details(
         profile,
