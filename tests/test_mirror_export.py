@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 import pytest
 
 from twinscope.operators import drift, mirror
@@ -91,21 +90,43 @@ def test_varchar_declared_type_survives(spark, tmp_path):
     assert drift.schema_drift(drift.tableset_comparison(spark, source, copy)).count() == 0
 
 
-def test_csv_round_trip_matches_pandas(spark, tmp_path):
+def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     # Made-up report values with quotes, commas, line breaks, NULLs and padding.
-    values = [("a\"b", "x,y", "two\nlines", None), ("  padded  ", "", "plain", "z")]
-    report = spark.createDataFrame(values, "a string, b string, c string, d string")
+    values = [("a\"b", "x,y", "two\nlines", None), ("  padded  ", "", "cr\rx", "z")]
+    report = spark.createDataFrame(values, "a string, b string, c string, d string").coalesce(1)
     path = export.export_report(report, str(tmp_path), export.TEST_RESULTS)
     assert path.rsplit("/", 1)[-1].startswith("test_results_")
     back = export.read_back(spark, path, report.columns).collect()
     assert sorted(tuple(r) for r in back) == sorted(
-        [("a\"b", "x,y", "two\nlines", None), ("  padded  ", None, "plain", "z")]
+        [("a\"b", "x,y", "two\nlines", None), ("  padded  ", None, "cr\rx", "z")]
     )
-    parts = sorted((tmp_path / path.rsplit("/", 1)[-1]).glob("part-*.csv"))
-    written = "".join(p.read_text() for p in parts if p.stat().st_size)
-    frame = pd.DataFrame(values, columns=["a", "b", "c", "d"])
-    expected_lines = frame.to_csv(index=False, lineterminator="\n").split("\n", 1)[1]
-    body = "".join(line for line in written.splitlines(keepends=True) if line != "a,b,c,d\n")
-    assert sorted(body.split('"\n')) == sorted(expected_lines.split('"\n')) or set(
-        body.splitlines()
-    ) == set(expected_lines.splitlines())
+    (part,) = [p for p in (tmp_path / path.rsplit("/", 1)[-1]).glob("part-*.csv")]
+    with open(part, newline="") as f:
+        raw = f.read()
+    assert raw == (
+        '"a","b","c","d"\n'
+        '"a""b","x,y","two\nlines",""\n'
+        '"  padded  ","","cr\rx","z"\n'
+    )
+
+
+def test_live_catalog_snapshot_feeds_drift(spark, tmp_path):
+    from twinscope.sources.catalog import catalog_snapshot
+
+    base = name("live")
+    spark.sql(f"CREATE NAMESPACE {base} LOCATION '{tmp_path / 'a'}'")
+    spark.sql(f"CREATE NAMESPACE {base}_CLONE LOCATION '{tmp_path / 'b'}'")
+    spark.sql(f"CREATE TABLE {base}.t (id INT, code VARCHAR(10)) USING parquet")
+    spark.sql(f"CREATE TABLE {base}_CLONE.t (id BIGINT, code VARCHAR(10), extra STRING) USING parquet")
+    spark.sql(f"CREATE TABLE {base}.only_here (x INT) USING parquet")
+    tables, columns = catalog_snapshot(spark, [base, f"{base}_CLONE"])
+    cmp = drift.catalog_comparison(tables, columns)
+    got = sorted(
+        (r.table_name, r.column_name, r.difference, r.source_type, r.clone_type)
+        for r in drift.schema_drift(cmp).collect()
+    )
+    assert got == [
+        ("only_here", None, "Missing in clone", None, None),
+        ("t", "extra", "Missing in source", None, "string"),
+        ("t", "id", "Type Changed", "int", "bigint"),
+    ]

@@ -2,9 +2,11 @@
 
 A report is written as CSV with a header row and no index column, under a
 name ``<kind>_<YYYYmmdd_HHMMSS>`` in a chosen folder. Values are written as
-their text form (``CAST(v AS STRING)``); fields holding the delimiter, quotes
-or line breaks are quoted with quotes doubled, NULL is an empty field and
-leading or trailing spaces are kept. Spark writes the report as a folder of
+their text form (``CAST(v AS STRING)``). Every field is quoted, with quotes
+doubled: Spark's CSV writer rewrites a carriage return inside a field it
+quotes only when needed, so quoting all fields is what keeps every value
+byte for byte. NULL and the empty string are both an empty field (``""``),
+and leading or trailing spaces are kept. Spark writes the report as a folder of
 part files, each with the header, so a large report is written in parallel.
 """
 
@@ -30,6 +32,7 @@ WRITE_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "quoteAll": "true",
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
