@@ -120,8 +120,9 @@ def test_mirror_status_and_row_counts(snapshot):
 def test_swapping_sides_swaps_labels(spark, snapshot):
     tables, columns = snapshot
     cmp = drift.catalog_comparison(tables, columns)
-    side_tables = drift.catalog_side_tables(tables, drift.schema_pairs(tables))
-    side_columns = drift.catalog_side_columns(columns, drift.schema_pairs(tables))
+    sides = drift.pair_sides(drift.schema_pairs(tables))
+    side_tables = drift.catalog_side_tables(tables, sides)
+    side_columns = drift.catalog_side_columns(columns, sides)
     from pyspark.sql import functions as F
 
     flip = F.when(F.col("side") == "source", "clone").otherwise("source")

@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def checked_small(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when it holds at most ``row_limit`` rows.
+
+    ``small`` is typically derived from metadata (one row per schema pair); it
+    is cached while its rows are counted, so the count and the later joins
+    compute it once. Beyond the limit it is returned as it is, uncached.
+    """
+    small = small.cache()
+    if small.count() <= row_limit:
+        return F.broadcast(small)
+    small.unpersist()
+    return small
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
@@ -20,14 +34,8 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when it is small.
 
-    ``small`` is typically derived from metadata (one row per schema pair) and
-    is cached while its rows are counted. When it holds at most ``row_limit``
-    rows it is broadcast, so a key that holds much of ``big`` causes no skewed
+    A broadcast side means a key that holds much of ``big`` causes no skewed
     shuffle partition. Beyond the limit the join shuffles both sides and relies
     on adaptive execution to split skewed partitions.
     """
-    small = small.cache()
-    if small.count() <= row_limit:
-        return big.join(F.broadcast(small), on, how)
-    small.unpersist()
-    return big.join(small, on, how)
+    return big.join(checked_small(small, row_limit), on, how)
