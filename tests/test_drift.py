@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from twinscope.operators import drift, inventory
 
@@ -173,3 +175,60 @@ def test_family_change_is_reported(spark):
     got = rows(drift.type_family_drift(drift.catalog_comparison(tables, columns)),
                "column_name", "source_family", "clone_family")
     assert got == [("C", "numeric", "string"), ("D", "other", "date")]
+
+
+def brute_drift(tables, columns):
+    """Schema drift computed directly from the contract, for one pair S / S_CLONE."""
+    src = {t[2].upper(): t[2] for t in tables if t[1] == "S"}
+    cln = {t[2].upper(): t[2] for t in tables if t[1] == "S_CLONE"}
+    out = set()
+    for key in src.keys() - cln.keys():
+        out.add((src[key], None, "Missing in clone", None, None))
+    for key in cln.keys() - src.keys():
+        out.add((cln[key], None, "Missing in source", None, None))
+    for key in src.keys() & cln.keys():
+        s_cols = {c[3].upper(): (c[3], c[5]) for c in columns if c[1] == "S" and c[2] == src[key]}
+        c_cols = {c[3].upper(): (c[3], c[5]) for c in columns if c[1] == "S_CLONE" and c[2] == cln[key]}
+        for ck in s_cols.keys() - c_cols.keys():
+            out.add((src[key], s_cols[ck][0], "Missing in clone", s_cols[ck][1], None))
+        for ck in c_cols.keys() - s_cols.keys():
+            out.add((src[key], c_cols[ck][0], "Missing in source", None, c_cols[ck][1]))
+        for ck in s_cols.keys() & c_cols.keys():
+            if s_cols[ck][1] != c_cols[ck][1]:
+                out.add((src[key], s_cols[ck][0], "Type Changed", s_cols[ck][1], c_cols[ck][1]))
+    return out
+
+
+TABLE_NAMES = ["orders", "lines", "users", "fees"]
+COLUMN_NAMES = ["id", "amount", "note", "ts"]
+TYPES = ["NUMBER(38,0)", "NUMBER(18, 2)", "VARCHAR(16)", "varchar(16)", "DATE"]
+side_strategy = st.dictionaries(
+    st.sampled_from(TABLE_NAMES),
+    st.tuples(
+        st.booleans(),
+        st.dictionaries(st.sampled_from(COLUMN_NAMES), st.tuples(st.booleans(), st.sampled_from(TYPES))),
+    ),
+    max_size=4,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(source=side_strategy, clone=side_strategy)
+def test_drift_matches_brute_force(spark, source, clone):
+    tables, columns = [], []
+    for schema, side in (("S", source), ("S_CLONE", clone)):
+        for name, (upper, cols) in side.items():
+            tname = name.upper() if upper else name
+            tables.append(table(schema, tname))
+            for i, (cname, (cupper, dtype)) in enumerate(cols.items()):
+                columns.append(column(schema, tname, cname.upper() if cupper else cname, dtype, i + 1))
+    tables.append(table("S", "ANCHOR"))
+    tables.append(table("S_CLONE", "ANCHOR"))
+    cmp = drift.catalog_comparison(
+        spark.createDataFrame(tables, TABLES), spark.createDataFrame(columns, COLUMNS)
+    )
+    got = {
+        (r.table_name, r.column_name, r.difference, r.source_type, r.clone_type)
+        for r in drift.schema_drift(cmp).collect()
+    }
+    assert got == brute_drift(tables, columns)
