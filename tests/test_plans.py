@@ -12,6 +12,7 @@ PLANNED = [
     "row_reconciliation", "key_reconciliation", "changed_values", "daily_order_reconciliation",
     "approx_distinct_rows", "approx_distinct_customers", "mirror_verify", "table_row_count_compare",
     "schema_drift", "drift_summary", "column_drift", "rule_table_validation", "quality_compare",
+    "column_profile_compare",
 ]
 
 

@@ -128,3 +128,19 @@ def test_approx_distinct_within_two_percent(spark):
     r = reconcile.approx_distinct_pair(s, c).first()
     assert abs(r.source_customers - 7919) <= 0.02 * 7919
     assert abs(r.clone_customers - 3000) <= 0.02 * 3000
+
+
+def test_column_profiles_match_brute_force(spark):
+    s_rows = [(1, "A", Decimal("1.00"), 1, 0.5), (2, None, Decimal("2.50"), 1, None), (2, "B", None, -1, 0.5)]
+    c_rows = [(1, "A", 1.004, 1, 0.5, "x"), (2, "C", 2.5, 1, None, None)]
+    s = spark.createDataFrame(s_rows, SOURCE)
+    c = spark.createDataFrame(c_rows, CLONE)
+    got = {r.column_name: r for r in reconcile.column_profiles(s, c).collect()}
+    assert list(got) == ["id", "status", "amount", "qty", "d"]
+    status = got["status"]
+    assert (status.source_values, status.clone_values, status.source_nulls, status.clone_nulls) == (2, 2, 1, 0)
+    assert (status.source_min, status.source_max, status.clone_max, status.status) == ("A", "B", "C", "Mismatch")
+    amount = got["amount"]
+    assert (amount.source_min, amount.clone_min, amount.source_max, amount.clone_max) == ("1.00", "1.00", "2.50", "2.50")
+    assert (amount.source_distinct, amount.clone_distinct) == (2.0, 2.0)
+    assert got["d"].source_nulls == 1 and got["id"].status == "Mismatch"

@@ -388,3 +388,78 @@ def mirror_verify(source: TableSet, clone: TableSet) -> DataFrame:
     if not frames:
         raise ValueError("both table sets are empty")
     return _union(frames)
+
+
+PROFILE_ORDERED = (
+    T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType
+)
+
+
+def column_profiles(source: DataFrame, clone: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Side-by-side profiles of every common column, from one scan of each side.
+
+    One row per common column (clone values conformed to the source's type):
+    non-NULL and NULL counts, a HyperLogLog estimate of distinct non-NULL
+    values, and min and max as text (for ordered scalar types). ``status`` is
+    'Match' when the counts, min and max agree; the estimates are for reading.
+    Localises drift below the table level without a shuffle of rows.
+    """
+    s, c, names = aligned(source, clone)
+    tagged = _tagged(s, c)
+    types = {f.name: f.dataType for f in s.schema.fields}
+    aggregates = []
+    for i, n in enumerate(names):
+        v, dt = col(n), types[n]
+        for side, flag in (("s", "_s"), ("c", "_c")):
+            on = F.col(flag) == 1
+            present = F.when(on, v)
+            aggregates += [
+                F.count(present).alias(f"{side}{i}_filled"),
+                F.count_if(on & v.isNull()).alias(f"{side}{i}_nulls"),
+                # xxhash64 of NULL is its seed, so NULLs are kept out explicitly.
+                F.hll_sketch_estimate(
+                    F.hll_sketch_agg(
+                        F.when(present.isNotNull(), F.xxhash64(comparable_value(present, dt))),
+                        lg_k,
+                    )
+                ).alias(f"{side}{i}_distinct"),
+            ]
+            if isinstance(dt, PROFILE_ORDERED):
+                aggregates += [
+                    F.min(present).cast("string").alias(f"{side}{i}_min"),
+                    F.max(present).cast("string").alias(f"{side}{i}_max"),
+                ]
+            else:
+                aggregates += [
+                    F.lit(None).cast("string").alias(f"{side}{i}_min"),
+                    F.lit(None).cast("string").alias(f"{side}{i}_max"),
+                ]
+    one = tagged.agg(*aggregates)
+
+    def profile(i: int, n: str) -> Column:
+        def f(side: str, what: str) -> Column:
+            return F.col(f"{side}{i}_{what}")
+
+        same = (
+            (f("s", "filled") == f("c", "filled"))
+            & (f("s", "nulls") == f("c", "nulls"))
+            & f("s", "min").eqNullSafe(f("c", "min"))
+            & f("s", "max").eqNullSafe(f("c", "max"))
+        )
+        return F.struct(
+            F.lit(n).alias("column_name"),
+            F.lit(types[n].simpleString()).alias("data_type"),
+            f("s", "filled").cast("bigint").alias("source_values"),
+            f("c", "filled").cast("bigint").alias("clone_values"),
+            f("s", "nulls").cast("bigint").alias("source_nulls"),
+            f("c", "nulls").cast("bigint").alias("clone_nulls"),
+            f("s", "distinct").cast("double").alias("source_distinct"),
+            f("c", "distinct").cast("double").alias("clone_distinct"),
+            f("s", "min").alias("source_min"),
+            f("c", "min").alias("clone_min"),
+            f("s", "max").alias("source_max"),
+            f("c", "max").alias("clone_max"),
+            F.when(same, MATCH).otherwise(MISMATCH).alias("status"),
+        )
+
+    return one.select(F.inline(F.array(*[profile(i, n) for i, n in enumerate(names)])))

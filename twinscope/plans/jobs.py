@@ -327,3 +327,7 @@ def mirror_then_drift(spark: SparkSession, folder: str) -> DataFrame:
     copy = TableSet.from_namespace(spark, target)
     cmp = drift.tableset_comparison(spark, source, copy)
     return drift.schema_drift(cmp).select(*drift.DRIFT_COLUMNS)
+
+
+def column_profile_compare(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.column_profiles(*_order_data_pair(spark, folder))
