@@ -54,6 +54,20 @@ def comparable_value(c: Column, dt: T.DataType) -> Column:
     return c
 
 
+def comparable_sql(expr: str, dt: T.DataType) -> str:
+    """The SQL text of ``comparable_value`` for an expression given as SQL text."""
+    variant = _variant_type()
+    if variant and _holds(dt, variant):
+        return f"to_json({expr})" if not isinstance(dt, variant) else f"CAST({expr} AS STRING)"
+    if isinstance(dt, T.MapType) and not _holds(dt.keyType, (T.MapType,)) and not _holds(
+        dt.valueType, (T.MapType,)
+    ):
+        return f"array_sort(map_entries({expr}))"
+    if _holds(dt, (T.MapType,)):
+        return f"to_json({expr})"
+    return expr
+
+
 def row_keys(df: DataFrame) -> list[Column]:
     """One comparable expression per column, named k0, k1, ..."""
     return [comparable(f).alias(f"k{i}") for i, f in enumerate(df.schema.fields)]

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twinscope.functions.rows import col, comparable_value, groups_directly, row_keys
+from twinscope.functions.rows import col, comparable_sql, comparable_value, groups_directly, row_keys
 from twinscope.functions.types import declared_type
-from twinscope.sources.tableset import TableSet
+from twinscope.sources.tableset import TableSet, quote_identifier
 
 SOURCE_ONLY, CLONE_ONLY = "source_only", "clone_only"
 MISSING_IN_CLONE, MISSING_IN_SOURCE = "Missing in clone", "Missing in source"
@@ -395,6 +395,11 @@ PROFILE_ORDERED = (
 )
 
 
+def _sql_text(value: str) -> str:
+    """A SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column_profiles(source: DataFrame, clone: DataFrame, lg_k: int = 14) -> DataFrame:
     """Side-by-side profiles of every common column, from one scan of each side.
 
@@ -403,63 +408,52 @@ def column_profiles(source: DataFrame, clone: DataFrame, lg_k: int = 14) -> Data
     values, and min and max as text (for ordered scalar types). ``status`` is
     'Match' when the counts, min and max agree; the estimates are for reading.
     Localises drift below the table level without a shuffle of rows.
+
+    The many aggregates are written as SQL expressions, so building the plan
+    takes one call per expression instead of one per function.
     """
     s, c, names = aligned(source, clone)
     tagged = _tagged(s, c)
     types = {f.name: f.dataType for f in s.schema.fields}
     aggregates = []
     for i, n in enumerate(names):
-        v, dt = col(n), types[n]
+        q, dt = quote_identifier(n), types[n]
         for side, flag in (("s", "_s"), ("c", "_c")):
-            on = F.col(flag) == 1
-            present = F.when(on, v)
+            present = f"CASE WHEN {flag} = 1 THEN {q} END"
+            # xxhash64 of NULL is its seed, so NULLs are kept out explicitly.
+            hashed = f"CASE WHEN {flag} = 1 AND {q} IS NOT NULL THEN xxhash64({comparable_sql(q, dt)}) END"
             aggregates += [
-                F.count(present).alias(f"{side}{i}_filled"),
-                F.count_if(on & v.isNull()).alias(f"{side}{i}_nulls"),
-                # xxhash64 of NULL is its seed, so NULLs are kept out explicitly.
-                F.hll_sketch_estimate(
-                    F.hll_sketch_agg(
-                        F.when(present.isNotNull(), F.xxhash64(comparable_value(present, dt))),
-                        lg_k,
-                    )
-                ).alias(f"{side}{i}_distinct"),
+                f"count({present}) AS {side}{i}_filled",
+                f"count_if({flag} = 1 AND {q} IS NULL) AS {side}{i}_nulls",
+                f"CAST(hll_sketch_estimate(hll_sketch_agg({hashed}, {lg_k})) AS DOUBLE) AS {side}{i}_distinct",
             ]
             if isinstance(dt, PROFILE_ORDERED):
                 aggregates += [
-                    F.min(present).cast("string").alias(f"{side}{i}_min"),
-                    F.max(present).cast("string").alias(f"{side}{i}_max"),
+                    f"CAST(min({present}) AS STRING) AS {side}{i}_min",
+                    f"CAST(max({present}) AS STRING) AS {side}{i}_max",
                 ]
             else:
                 aggregates += [
-                    F.lit(None).cast("string").alias(f"{side}{i}_min"),
-                    F.lit(None).cast("string").alias(f"{side}{i}_max"),
+                    f"CAST(NULL AS STRING) AS {side}{i}_min",
+                    f"CAST(NULL AS STRING) AS {side}{i}_max",
                 ]
-    one = tagged.agg(*aggregates)
-
-    def profile(i: int, n: str) -> Column:
-        def f(side: str, what: str) -> Column:
-            return F.col(f"{side}{i}_{what}")
+    one = tagged.selectExpr(*aggregates)
 
+    def profile(i: int, n: str) -> str:
         same = (
-            (f("s", "filled") == f("c", "filled"))
-            & (f("s", "nulls") == f("c", "nulls"))
-            & f("s", "min").eqNullSafe(f("c", "min"))
-            & f("s", "max").eqNullSafe(f("c", "max"))
+            f"s{i}_filled = c{i}_filled AND s{i}_nulls = c{i}_nulls"
+            f" AND s{i}_min <=> c{i}_min AND s{i}_max <=> c{i}_max"
         )
-        return F.struct(
-            F.lit(n).alias("column_name"),
-            F.lit(types[n].simpleString()).alias("data_type"),
-            f("s", "filled").cast("bigint").alias("source_values"),
-            f("c", "filled").cast("bigint").alias("clone_values"),
-            f("s", "nulls").cast("bigint").alias("source_nulls"),
-            f("c", "nulls").cast("bigint").alias("clone_nulls"),
-            f("s", "distinct").cast("double").alias("source_distinct"),
-            f("c", "distinct").cast("double").alias("clone_distinct"),
-            f("s", "min").alias("source_min"),
-            f("c", "min").alias("clone_min"),
-            f("s", "max").alias("source_max"),
-            f("c", "max").alias("clone_max"),
-            F.when(same, MATCH).otherwise(MISMATCH).alias("status"),
+        return (
+            f"named_struct('column_name', {_sql_text(n)}, "
+            f"'data_type', {_sql_text(types[n].simpleString())}, "
+            f"'source_values', CAST(s{i}_filled AS BIGINT), 'clone_values', CAST(c{i}_filled AS BIGINT), "
+            f"'source_nulls', CAST(s{i}_nulls AS BIGINT), 'clone_nulls', CAST(c{i}_nulls AS BIGINT), "
+            f"'source_distinct', s{i}_distinct, 'clone_distinct', c{i}_distinct, "
+            f"'source_min', s{i}_min, 'clone_min', c{i}_min, "
+            f"'source_max', s{i}_max, 'clone_max', c{i}_max, "
+            f"'status', CASE WHEN {same} THEN 'Match' ELSE 'Mismatch' END)"
         )
 
-    return one.select(F.inline(F.array(*[profile(i, n) for i, n in enumerate(names)])))
+    structs = ", ".join(profile(i, n) for i, n in enumerate(names))
+    return one.selectExpr(f"inline(array({structs}))")
