@@ -58,6 +58,13 @@ class Fingerprint:
     sum1: object
     sum2: object
 
+    def text(self) -> str:
+        return f"{self.rows}:{self.sum1}:{self.sum2}"
+
+
+# Table property holding the fingerprint of a copy verified by the mirror.
+FINGERPRINT_PROPERTY = "twinscope.mirror.fingerprint"
+
 
 def _qualified(namespace: str, table: str) -> str:
     return f"{quote_identifier(namespace)}.{quote_identifier(table)}"
@@ -159,20 +166,36 @@ def _copy_table(
     if not same:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         return expected.rows, copied.rows, PARTIAL
+    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{FINGERPRINT_PROPERTY}' = '{copied.text()}')")
     spark.sql(f"DROP TABLE IF EXISTS {final}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {final}")
     return expected.rows, copied.rows, SUCCESS
 
 
+def _stored_fingerprint(spark: SparkSession, table: str) -> str | None:
+    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if row["key"] == FINGERPRINT_PROPERTY:
+            return row["value"]
+    return None
+
+
 def _complete_in_target(spark: SparkSession, source: TableSet, table: str, target: str) -> tuple[int, int] | None:
-    """(rows, rows) when the target already holds an exact copy of the table."""
-    if not spark.catalog.tableExists(_qualified(target, table)):
+    """(rows, rows) when the target already holds an exact copy of the table.
+
+    A table this mirror verified carries its fingerprint as a property, so only
+    the source is scanned to see whether it still matches; any other table is
+    fingerprinted too.
+    """
+    name = _qualified(target, table)
+    if not spark.catalog.tableExists(name):
         return None
-    src, dst = source.tables[table], spark.table(_qualified(target, table))
+    src, dst = source.tables[table], spark.table(name)
     if column_signature(src) != column_signature(dst):
         return None
-    a, b = _fingerprint(src), _fingerprint(dst)
-    return (a.rows, b.rows) if a == b else None
+    wanted = _fingerprint(src)
+    stored = _stored_fingerprint(spark, name)
+    found = stored if stored is not None else _fingerprint(dst).text()
+    return (wanted.rows, wanted.rows) if found == wanted.text() else None
 
 
 def mirror_schema(
