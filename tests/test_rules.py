@@ -79,6 +79,19 @@ def test_ddl_and_dml_never_run(spark, schema):
     assert not spark.catalog.tableExists("x")
 
 
+def test_statements_cannot_break_out_of_the_wrapper(spark, schema):
+    spark.sql("CREATE TABLE IF NOT EXISTS kept_table (x INT) USING parquet")
+    attempts = [
+        "SELECT 1); DROP TABLE kept_table; SELECT (1",
+        "SELECT 1)\n;\nDROP TABLE kept_table;\nSELECT * FROM (SELECT 1",
+        "SELECT 1) AS q; BEGIN DROP TABLE kept_table; END; SELECT * FROM (SELECT 1",
+        "BEGIN DROP TABLE kept_table; END",
+    ]
+    cells = evaluate(spark, schema, [Probe(t) for t in attempts])
+    assert all(c.error and c.error.startswith("[PARSE_SYNTAX_ERROR]") for c in cells)
+    assert spark.catalog.tableExists("kept_table")
+
+
 def test_missing_and_blank_statements(spark, schema):
     cells = evaluate(spark, schema, [Probe(None), Probe(" \n\t ")])
     assert [c.error for c in cells] == [MISSING_STATEMENT, MISSING_STATEMENT]
