@@ -178,7 +178,7 @@ def test_family_change_is_reported(spark):
 
 
 def brute_drift(tables, columns):
-    """Schema drift computed directly from the contract, for one pair S / S_CLONE."""
+    """Schema drift computed directly from its definition, for one pair S / S_CLONE."""
     src = {t[2].upper(): t[2] for t in tables if t[1] == "S"}
     cln = {t[2].upper(): t[2] for t in tables if t[1] == "S_CLONE"}
     out = set()
