@@ -243,3 +243,23 @@ def approx_distinct_rows(
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def duplicate_trend(df: DataFrame, timestamp: str) -> DataFrame:
+    """Rows, duplicate groups and surplus copies per calendar date of ``timestamp``.
+
+    Exact repeats share every column, the timestamp included, so each group of
+    copies falls on one date: the trend shows which loads brought duplicates
+    in. One grouping by all columns (partial aggregation first), then a small
+    one by date.
+    """
+    position = df.columns.index(timestamp)
+    groups = df.groupBy(*row_keys(df)).agg(F.count(F.lit(1)).alias("n"))
+    repeated = F.col("n") > 1
+    return groups.groupBy(F.to_date(F.col(f"k{position}")).alias("load_date")).agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count_if(repeated).cast("bigint").alias("duplicate_groups"),
+        F.coalesce(F.sum(F.when(repeated, F.col("n") - 1)), F.lit(0)).cast("bigint").alias(
+            "extra_copies"
+        ),
+    )

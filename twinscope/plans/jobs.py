@@ -331,3 +331,7 @@ def mirror_then_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile_compare(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.column_profiles(*_order_data_pair(spark, folder))
+
+
+def duplicate_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_trend(layout.read_table(spark, folder, "order_data"), "loaded_at")
