@@ -29,7 +29,8 @@ def test_quality_stream_survives_restart(spark, tmp_path):
     for rows in (FIRST, SECOND):
         arrive(spark, rows, inbox)
         quality_stream.start_quality_stream(stream(spark, inbox), progress, ckpt).awaitTermination()
-    got = {r.check_name: r.actual for r in quality_stream.current_checks(spark, progress, "t").collect()}
+    checks = quality_stream.current_checks(spark, progress, spark.createDataFrame([], SCHEMA).schema, "t")
+    got = {r.check_name: r.actual for r in checks.collect()}
     batch = spark.createDataFrame(FIRST + SECOND, SCHEMA)
     want = {r.check_name: r.actual for r in quality.quality_checks(batch, "t").collect()}
     assert got == want == {"Row Count": 8, "Duplicates": 3}
@@ -66,3 +67,20 @@ def test_kpi_stream_matches_batch(spark, tmp_path):
     full = TableSet("source", {"order_data": spark.createDataFrame(FIRST + SECOND, SCHEMA), "order_lines": lines})
     want = sorted((r.kpi_id, r.value, r.error is None) for r in kpis.kpi_values(spark, full, defs).collect())
     assert got == want == [(1, "8", True), (2, "1", True), (3, None, False)]
+
+
+def test_batches_are_written_once_and_partial_attempts_stay_hidden(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from twinscope.streaming.landing import read_batches, write_batch_once
+
+    folder = str(tmp_path / "out")
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    first = spark.createDataFrame([(1,), (2,)], schema)
+    write_batch_once(first, folder, 0)
+    write_batch_once(first, folder, 0)  # a replay of a committed batch writes nothing
+    # An attempt that was cut short before its commit: files exist, no commit.
+    spark.createDataFrame([(99,)], schema).write.parquet(f"{folder}/batch_id=1/attempt=cut")
+    write_batch_once(spark.createDataFrame([(3,)], schema), folder, 1)
+    got = sorted((r.x, r.batch_id) for r in read_batches(spark, folder, schema).collect())
+    assert got == [(1, 0), (2, 0), (3, 1)]

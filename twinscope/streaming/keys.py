@@ -1,7 +1,7 @@
 """Keys missing on either side while the clone's copy arrives as a stream.
 
 The source table is static. Each micro-batch of the clone is reduced to row
-counts per key and landed under its batch id (idempotent on replay). The
+counts per key and landed under its batch id, exactly once. The
 current reconciliation sums the landed counts per key and compares them with
 the source's counts in one grouping: keys on one side only, with both sides'
 row counts.
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinscope.functions.rows import col
 from twinscope.operators.reconcile import one_sided_keys
-from twinscope.streaming.landing import land, landed
+from twinscope.streaming.landing import landed, write_batch_once
 
 
 def start_key_stream(
@@ -31,7 +31,7 @@ def start_key_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).alias("n"))
-        land(counts, f"{base}/counts", batch_id)
+        write_batch_once(counts, f"{base}/counts", batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(
         on_batch

@@ -1,7 +1,7 @@
 """Stored KPI values kept current while the fact table arrives as a stream.
 
 A KPI is arbitrary SQL, so it cannot be maintained incrementally in general.
-Each micro-batch of the fact table is landed (idempotently, by batch id), and
+Each micro-batch of the fact table is landed exactly once (see ``landing``), and
 every ``refresh_every`` batches the KPIs are evaluated against everything
 landed so far plus the schema's static tables. Each evaluation is written as
 a snapshot under its batch id; the current values are the latest snapshot.
@@ -17,9 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinscope.operators import kpis
 from twinscope.sources.tableset import TableSet
-from twinscope.streaming.landing import land, landed
+from twinscope.streaming.landing import land, landed, read_batches, write_batch_once
 
-SNAPSHOT_SCHEMA = T.StructType([*kpis.VALUES_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
 def start_kpi_stream(
@@ -45,9 +44,7 @@ def start_kpi_stream(
         tables = dict(static.without([table]).tables)
         tables[table] = landed(spark, f"{base}/landed", schema)
         values = kpis.kpi_values(spark, TableSet(static.name, tables), definitions)
-        values.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-            "overwrite"
-        ).parquet(f"{base}/values/batch_id={batch_id}")
+        write_batch_once(values, f"{base}/values", batch_id)
 
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(on_batch)
@@ -69,7 +66,7 @@ def refresh(
 
 def current_values(spark: SparkSession, folder: str) -> DataFrame:
     """The latest KPI snapshot: kpi_id, kpi_name, value, value_type, error."""
-    snapshots = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{folder.rstrip('/')}/values")
+    snapshots = read_batches(spark, f"{folder.rstrip('/')}/values", kpis.VALUES_SCHEMA)
     latest = snapshots.agg(F.max("batch_id").alias("_latest"))
     return snapshots.join(latest, snapshots.batch_id == latest._latest).select(
         *[f.name for f in kpis.VALUES_SCHEMA.fields]

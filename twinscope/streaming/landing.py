@@ -1,22 +1,79 @@
-"""Landing micro-batches as files, idempotently by batch id.
+"""Writing micro-batch output exactly once, without deleting anything.
 
-Each micro-batch is written to ``<folder>/batch_id=<id>``, replacing whatever
-an earlier attempt of the same batch wrote, so a restarted query that replays
-its last uncommitted batch leaves no row twice. Readers see the landed batches
-as one table (the ``batch_id`` partition column is dropped).
+``foreachBatch`` may run a micro-batch again after a failure (same batch id,
+same input). Each attempt writes to a folder of its own,
+``<folder>/batch_id=<id>/attempt=<uuid>``, and only after that write succeeds
+records (batch id, attempt) in a small append-only commit log,
+``<folder>/_commits``. A batch already in the log is not written again, and
+readers see only committed attempts, one per batch. An attempt cut short
+before its commit stays invisible; nothing is overwritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twinscope.functions.joins import checked_small
+
+COMMITS = "_commits"
+COMMIT_SCHEMA = "batch_id bigint, attempt string"
+
+
+def _commits(spark: SparkSession, folder: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{folder.rstrip('/')}/{COMMITS}")
+    except AnalysisException:
+        return None
+
+
+def committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    commits = _commits(spark, folder)
+    return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
+    """Write ``batch`` as the output of micro-batch ``batch_id``, unless already done."""
+    spark = batch.sparkSession
+    base = folder.rstrip("/")
+    if committed(spark, base, batch_id):
+        return
+    attempt = uuid.uuid4().hex
+    batch.write.mode("errorifexists").parquet(f"{base}/batch_id={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).write.mode("append").parquet(
+        f"{base}/{COMMITS}"
+    )
+
+
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Every committed micro-batch output, with the writer's schema plus ``batch_id``."""
+    base = folder.rstrip("/")
+    commits = _commits(spark, base)
+    with_keys = T.StructType(
+        [
+            *schema.fields,
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("attempt", T.StringType()),
+        ]
+    )
+    if commits is None:
+        return spark.createDataFrame([], with_keys).drop("attempt")
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    data = spark.read.schema(with_keys).parquet(base)
+    return data.join(checked_small(chosen), ["batch_id", "attempt"]).select(
+        *schema.fieldNames(), "batch_id"
+    )
+
 
 def land(batch: DataFrame, folder: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
+    """Land the rows of a micro-batch (exactly once)."""
+    write_batch_once(batch, folder, batch_id)
 
 
 def landed(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Everything landed so far, with the stream's own schema."""
-    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(with_batch).parquet(folder).drop("batch_id")
+    return read_batches(spark, folder, schema).drop("batch_id")

@@ -6,9 +6,9 @@ one, the number of all rows. In update mode each micro-batch emits the new
 totals of the groups it touched: the running row count, and every distinct row
 it touched with its copies so far.
 
-``foreachBatch`` keeps two small things per micro-batch, written under the
-batch's id so that a replayed batch replaces its earlier attempt: the running
-row count, and the touched rows that now have two or more copies. The current
+``foreachBatch`` keeps two small things per micro-batch, written exactly once
+per batch id (see ``landing``): the running row count, and the touched rows
+that now have two or more copies. The current
 duplicate check counts the distinct rows among those; rows seen once never
 leave the state store. Everything runs in the JVM, and the query's checkpoint
 (offsets and state) makes the result exactly-once across restarts.
@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinscope.functions.rows import col, comparable
 from twinscope.operators.quality import _details, _duplicate_struct, _row_count_struct
+from twinscope.streaming.landing import read_batches, write_batch_once
 
 ROW_GROUP, ALL_ROWS = "row", "all"
 
@@ -70,7 +71,7 @@ def start_quality_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = batch.where((F.col("level") == ALL_ROWS) | (F.col("copies") >= 2))
-        kept.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        write_batch_once(kept, base, batch_id)
 
     writer = (
         copy_counts(stream)
@@ -83,11 +84,20 @@ def start_quality_stream(
     return writer.start()
 
 
+def copy_counts_schema(spark: SparkSession, stream_schema: T.StructType) -> T.StructType:
+    """The schema of ``copy_counts`` for a stream with ``stream_schema``."""
+    return copy_counts(spark.createDataFrame([], stream_schema)).schema
+
+
 def current_checks(
-    spark: SparkSession, progress_folder: str, table_name: str, min_rows: int = 1
+    spark: SparkSession,
+    progress_folder: str,
+    stream_schema: T.StructType,
+    table_name: str,
+    min_rows: int = 1,
 ) -> DataFrame:
     """The row-count and duplicate checks as of the last committed batch."""
-    progress = spark.read.parquet(progress_folder)
+    progress = read_batches(spark, progress_folder, copy_counts_schema(spark, stream_schema))
     keys = [c for c in progress.columns if c.startswith("k") and c[1:].isdigit()]
     is_row = F.col("level") == ROW_GROUP
     profile = progress.agg(
