@@ -152,7 +152,7 @@ def _copy_table(
     writer = (
         df.observe(observation, *checksum_aggregates(df))
         .write.format(fmt)
-        .mode("overwrite")
+        .mode("errorifexists")
     )
     partitions = _partition_columns(spark, source, table)
     if partitions:
