@@ -130,3 +130,17 @@ def test_duplicate_groups_match_a_counter(spark, rows):
     assert got["Row Count"].actual == len(rows)
     assert got["Duplicates"].actual == brute_duplicate_groups(rows)
     assert quality.duplicate_groups(df).count() == brute_duplicate_groups(rows)
+
+
+def test_variants_and_nested_maps_group_by_value(spark):
+    df = spark.sql(
+        """
+        SELECT parse_json(j) AS v, m
+        FROM VALUES ('{"a":1}', map('k', array(map('x', 1)))),
+                    ('{"a":1}', map('k', array(map('x', 1)))),
+                    ('{"a":2}', map('k', array(map('x', 1)))) AS t(j, m)
+        """
+    )
+    got = checks(df)
+    assert (got["Row Count"].actual, got["Duplicates"].actual) == (3, 1)
+    assert quality.duplicate_groups(df).count() == 1
