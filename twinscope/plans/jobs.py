@@ -4,7 +4,9 @@ Each job takes a SparkSession and the folder of the export (one Parquet
 dataset per table, see ``twinscope.sources.layout``) and returns a DataFrame.
 The source schema is ``order_data``, ``order_lines``, ``test_cases`` and
 ``order_kpis``; the clone schema is the same with ``order_data_clone`` as its
-``order_data``. Catalog jobs read the warehouse catalog snapshot.
+``order_data``. Catalog jobs read the warehouse catalog snapshot
+(``catalog_tables``, ``catalog_columns``), where a schema's clone is the
+schema of the same name plus ``_CLONE``.
 
 Jobs that write (reports, mirrors) write below the cluster's shared folder
 (``spark.checkpoint.dir``) into a new subfolder per run.
@@ -41,46 +43,57 @@ def _catalog(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table, column and type difference of every schema/clone pair;
+    also written as table_diff_, col_diff_ and type_diff_ CSV reports."""
     tables, columns = _catalog(spark, folder)
     return workflows.schema_drift_workflow(tables, columns, _reports(spark)).drift
 
 
 def schema_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each schema with its clone schema."""
     pairs = drift.schema_pairs(layout.catalog_tables(spark, folder))
     return pairs.select("table_catalog", "source_schema", "clone_schema")
 
 
 def table_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables present in only one schema of a pair."""
     return drift.table_drift(drift.catalog_comparison(layout.catalog_tables(spark, folder)))
 
 
 def common_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables present in both schemas of a pair, spelled as in the source."""
     return drift.common_tables(drift.catalog_comparison(layout.catalog_tables(spark, folder)))
 
 
 def column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of common tables present on one side only, with that side's type."""
     return drift.column_drift(drift.catalog_comparison(*_catalog(spark, folder)))
 
 
 def type_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns on both sides whose declared type text differs."""
     return drift.type_drift(drift.catalog_comparison(*_catalog(spark, folder)))
 
 
 def drift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each kind of difference per pair, pairs without drift included."""
     tables, columns = _catalog(spark, folder)
     return drift.drift_summary(drift.catalog_comparison(tables, columns), drift.schema_pairs(tables))
 
 
 def type_family_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Type changes that move a column into another type family."""
     return drift.type_family_drift(drift.catalog_comparison(*_catalog(spark, folder)))
 
 
 def mirror_status_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair: tables on each side, and whether the clone is complete."""
     tables = layout.catalog_tables(spark, folder)
     return drift.mirror_status(drift.catalog_comparison(tables), drift.schema_pairs(tables))
 
 
 def catalog_row_count_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Common tables whose catalog row counts differ."""
     return drift.row_count_drift(drift.catalog_comparison(layout.catalog_tables(spark, folder)))
 
 
@@ -88,22 +101,27 @@ def catalog_row_count_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogued table or view, repeated snapshot rows once."""
     return inventory.table_inventory(layout.catalog_tables(spark, folder))
 
 
 def column_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogued column with its position and declared type."""
     return inventory.column_inventory(layout.catalog_columns(spark, folder))
 
 
 def data_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogued tables eligible for quality checks (all but the rule tables)."""
     return inventory.data_tables(layout.catalog_tables(spark, folder))
 
 
 def classify_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogued column labelled numeric, date, string or other."""
     return inventory.classify_columns(layout.catalog_columns(spark, folder))
 
 
 def catalog_row_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The row-count check of every data table from the catalog's counts."""
     return inventory.catalog_row_count_check(layout.catalog_tables(spark, folder), min_rows=1)
 
 
@@ -111,17 +129,21 @@ def catalog_row_count_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored KPI evaluated on the source schema."""
     source = layout.source_schema(spark, folder)
     return kpis.kpi_values(spark, source, source.table(layout.ORDER_KPIS))
 
 
 def kpi_values_clone(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored KPI (the source's definitions) evaluated on the clone schema."""
     source = layout.source_schema(spark, folder)
     clone = layout.clone_schema(spark, folder)
     return kpis.kpi_values(spark, clone, source.table(layout.ORDER_KPIS))
 
 
 def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored KPI on both schemas, matched exactly; also written as a
+    kpi_results_ CSV report."""
     source = layout.source_schema(spark, folder)
     clone = layout.clone_schema(spark, folder)
     return workflows.kpi_workflow(
@@ -130,6 +152,7 @@ def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_compare_tolerance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored KPI on both schemas, numbers matching within a relative 1e-6."""
     source = layout.source_schema(spark, folder)
     clone = layout.clone_schema(spark, folder)
     return kpis.kpi_compare(
@@ -141,6 +164,8 @@ def kpi_compare_tolerance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_case_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored SQL test on the source schema: PASS, FAIL or ERROR; also
+    written as a test_results_ CSV report."""
     source = layout.source_schema(spark, folder)
     return workflows.test_workflow(
         spark, source, source.table(layout.TEST_CASES), report_folder=_reports(spark)
@@ -148,16 +173,19 @@ def test_case_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_case_run_clone(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored SQL test on the clone schema."""
     source = layout.source_schema(spark, folder)
     clone = layout.clone_schema(spark, folder)
     return assertions.run_test_cases(spark, clone, source.table(layout.TEST_CASES))
 
 
 def test_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct categories (table names) that have stored tests."""
     return assertions.test_categories(layout.read_table(spark, folder, layout.TEST_CASES))
 
 
 def select_test_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored tests of one category with the chosen abbreviations, by id."""
     return assertions.select_test_cases(
         layout.read_table(spark, folder, layout.TEST_CASES),
         SELECTED_CATEGORY,
@@ -166,24 +194,28 @@ def select_test_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Passed, failed and errored tests of a run on the source schema."""
     source = layout.source_schema(spark, folder)
     run = assertions.run_test_cases(spark, source, source.table(layout.TEST_CASES))
     return assertions.test_summary(run)
 
 
 def test_status_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Passed, failed and errored tests per category on the source schema."""
     source = layout.source_schema(spark, folder)
     run = assertions.run_test_cases(spark, source, source.table(layout.TEST_CASES))
     return assertions.test_status_by_category(run)
 
 
 def test_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Tests whose outcome differs between the source and clone schemas."""
     source = layout.source_schema(spark, folder)
     clone = layout.clone_schema(spark, folder)
     return assertions.test_regression(spark, source, clone, source.table(layout.TEST_CASES))
 
 
 def rule_table_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing statements, repeated rows and reused ids in the rule tables."""
     return assertions.rule_table_validation(
         layout.read_table(spark, folder, layout.TEST_CASES),
         layout.read_table(spark, folder, layout.ORDER_KPIS),
@@ -191,6 +223,7 @@ def rule_table_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The test run written as a test_results_ CSV report, read back as text."""
     source = layout.source_schema(spark, folder)
     report = assertions.run_test_cases(spark, source, source.table(layout.TEST_CASES))
     path = export.export_report(report, _reports(spark), export.TEST_RESULTS)
@@ -201,42 +234,52 @@ def export_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-count and duplicate checks of the source's data tables, one scan per
+    table; also written as a dq_report_ CSV report."""
     source = layout.source_schema(spark, folder)
     return workflows.quality_workflow(source, min_rows=1, report_folder=_reports(spark))
 
 
 def quality_checks_clone(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-count and duplicate checks of the clone's data tables."""
     return quality.quality_run(quality.data_tables(layout.clone_schema(spark, folder)), 1)
 
 
 def row_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether order_data holds at least 1000 rows."""
     df = layout.read_table(spark, folder, "order_data")
     return quality.row_count_check(df, "order_data", ROW_COUNT_MIN_ROWS)
 
 
 def duplicate_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of fully identical order_data rows; passes at zero."""
     return quality.duplicate_check(layout.read_table(spark, folder, "order_data"), "order_data")
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of passed checks per data table of the source schema."""
     source = layout.source_schema(spark, folder)
     return quality.quality_summary(quality.quality_run(quality.data_tables(source), 1))
 
 
 def quality_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Each data table's score graded passed, warning or failed."""
     return quality.quality_band(quality_summary(spark, folder))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each group of fully identical order_lines rows with its number of copies."""
     return quality.duplicate_groups(layout.read_table(spark, folder, "order_lines"))
 
 
 def key_duplicate_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The duplicate check on order_lines' (order_id, line_no)."""
     lines = layout.read_table(spark, folder, "order_lines")
     return quality.key_duplicate_check(lines, "order_lines", LINE_KEY)
 
 
 def quality_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality checks of the source and clone schemas side by side."""
     source = quality.quality_run(quality.data_tables(layout.source_schema(spark, folder)), 1)
     clone = quality.quality_run(quality.data_tables(layout.clone_schema(spark, folder)), 1)
     keys = ["table_name", "check_name"]
@@ -253,9 +296,15 @@ def quality_compare(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts and sketch estimates of distinct rows of the data tables."""
     return quality.approx_distinct_rows(quality.data_tables(layout.source_schema(spark, folder)))
 
 
+def duplicate_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, duplicate groups and surplus copies of order_data per load date."""
+    return quality.duplicate_trend(layout.read_table(spark, folder, "order_data"), "loaded_at")
+
+
 # Reconciliation of the source schema with the clone.
 
 
@@ -267,43 +316,56 @@ def _order_data_pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 
 
 def table_row_count_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of every table on both schemas."""
     return reconcile.table_row_count_compare(
         layout.source_schema(spark, folder), layout.clone_schema(spark, folder)
     )
 
 
 def mirror_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables on each schema, and whether the clone holds the same tables and counts."""
     return reconcile.mirror_report(
         layout.source_schema(spark, folder), layout.clone_schema(spark, folder)
     )
 
 
 def mirror_verify(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: whether the clone holds exactly the source's rows."""
     return reconcile.mirror_verify(
         layout.source_schema(spark, folder), layout.clone_schema(spark, folder)
     )
 
 
 def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of order_data that one side holds more often than the other."""
     return reconcile.row_reconciliation(*_order_data_pair(spark, folder))
 
 
 def key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids present in only one of order_data and its clone."""
     return reconcile.key_reconciliation(*_order_data_pair(spark, folder))
 
 
 def changed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose value changed, for orders held once on each side."""
     return reconcile.changed_values(*_order_data_pair(spark, folder))
 
 
 def daily_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts and values per order date on both sides."""
     return reconcile.daily_reconciliation(*_order_data_pair(spark, folder))
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of distinct customers on both sides."""
     return reconcile.approx_distinct_pair(*_order_data_pair(spark, folder))
 
 
+def column_profile_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles of every common column of order_data and its clone, side by side."""
+    return reconcile.column_profiles(*_order_data_pair(spark, folder))
+
+
 # Mirror.
 
 
@@ -314,6 +376,7 @@ def _mirror_target(spark: SparkSession) -> tuple[str, str]:
 
 
 def mirror_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the source schema into a new namespace and verify every table."""
     target, location = _mirror_target(spark)
     return mirror.mirror_schema(
         spark, layout.source_schema(spark, folder), target, location=location
@@ -321,17 +384,10 @@ def mirror_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mirror_then_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mirror the source schema, then list the drift between source and mirror."""
     source = layout.source_schema(spark, folder)
     target, location = _mirror_target(spark)
     mirror.mirror_schema(spark, source, target, location=location)
     copy = TableSet.from_namespace(spark, target)
     cmp = drift.tableset_comparison(spark, source, copy)
     return drift.schema_drift(cmp).select(*drift.DRIFT_COLUMNS)
-
-
-def column_profile_compare(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile.column_profiles(*_order_data_pair(spark, folder))
-
-
-def duplicate_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_trend(layout.read_table(spark, folder, "order_data"), "loaded_at")
