@@ -84,3 +84,18 @@ def test_batches_are_written_once_and_partial_attempts_stay_hidden(spark, tmp_pa
     write_batch_once(spark.createDataFrame([(3,)], schema), folder, 1)
     got = sorted((r.x, r.batch_id) for r in read_batches(spark, folder, schema).collect())
     assert got == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_a_restarted_writer_skips_committed_batches(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from twinscope.streaming.landing import OnceWriter, read_batches
+
+    folder = str(tmp_path / "out")
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    OnceWriter(folder)(spark.createDataFrame([(1,)], schema), 0)
+    restarted = OnceWriter(folder)
+    restarted(spark.createDataFrame([(1,)], schema), 0)  # the replayed batch
+    restarted(spark.createDataFrame([(2,)], schema), 1)
+    got = sorted((r.x, r.batch_id) for r in read_batches(spark, folder, schema).collect())
+    assert got == [(1, 0), (2, 1)]

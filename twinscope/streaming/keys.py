@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinscope.functions.rows import col
 from twinscope.operators.reconcile import one_sided_keys
-from twinscope.streaming.landing import landed, write_batch_once
+from twinscope.streaming.landing import OnceWriter, landed
 
 
 def start_key_stream(
@@ -27,11 +27,10 @@ def start_key_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start landing per-batch key counts of the clone stream."""
-    base = folder.rstrip("/")
+    write = OnceWriter(f"{folder.rstrip('/')}/counts")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).alias("n"))
-        write_batch_once(counts, f"{base}/counts", batch_id)
+        write(batch.groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).alias("n")), batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(
         on_batch

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinscope.operators import kpis
 from twinscope.sources.tableset import TableSet
-from twinscope.streaming.landing import land, landed, read_batches, write_batch_once
+from twinscope.streaming.landing import OnceWriter, landed, read_batches
 
 
 
@@ -37,14 +37,16 @@ def start_kpi_stream(
     schema = stream.schema
     definitions = kpi_table.cache()
 
+    land = OnceWriter(f"{base}/landed")
+    snapshot = OnceWriter(f"{base}/values")
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        land(batch, f"{base}/landed", batch_id)
+        land(batch, batch_id)
         if batch_id % refresh_every:
             return
         tables = dict(static.without([table]).tables)
         tables[table] = landed(spark, f"{base}/landed", schema)
-        values = kpis.kpi_values(spark, TableSet(static.name, tables), definitions)
-        write_batch_once(values, f"{base}/values", batch_id)
+        snapshot(kpis.kpi_values(spark, TableSet(static.name, tables), definitions), batch_id)
 
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(on_batch)

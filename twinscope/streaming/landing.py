@@ -36,17 +36,46 @@ def committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
+def _write_attempt(batch: DataFrame, base: str, batch_id: int) -> None:
+    attempt = uuid.uuid4().hex
+    batch.write.mode("errorifexists").parquet(f"{base}/batch_id={batch_id}/attempt={attempt}")
+    batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).write.mode(
+        "append"
+    ).parquet(f"{base}/{COMMITS}")
+
+
 def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
     """Write ``batch`` as the output of micro-batch ``batch_id``, unless already done."""
-    spark = batch.sparkSession
     base = folder.rstrip("/")
-    if committed(spark, base, batch_id):
-        return
-    attempt = uuid.uuid4().hex
-    batch.write.mode("errorifexists").parquet(f"{base}/batch_id={batch_id}/attempt={attempt}")
-    spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).write.mode("append").parquet(
-        f"{base}/{COMMITS}"
-    )
+    if not committed(batch.sparkSession, base, batch_id):
+        _write_attempt(batch, base, batch_id)
+
+
+class OnceWriter:
+    """A ``foreachBatch`` writer of one query's outputs into ``folder``, exactly once.
+
+    The committed batch ids are read once, at the query's first micro-batch
+    (only a batch in flight when the query stopped can be replayed), and then
+    kept up to date in memory, so each micro-batch costs one write and one
+    commit record.
+    """
+
+    def __init__(self, folder: str) -> None:
+        self.base = folder.rstrip("/")
+        self._done: set[int] | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self._done is None:
+            commits = _commits(batch.sparkSession, self.base)
+            self._done = (
+                {r["batch_id"] for r in commits.select("batch_id").distinct().collect()}
+                if commits is not None
+                else set()
+            )
+        if batch_id in self._done:
+            return
+        _write_attempt(batch, self.base, batch_id)
+        self._done.add(batch_id)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinscope.functions.rows import col, comparable
 from twinscope.operators.quality import _details, _duplicate_struct, _row_count_struct
-from twinscope.streaming.landing import read_batches, write_batch_once
+from twinscope.streaming.landing import OnceWriter, read_batches
 
 ROW_GROUP, ALL_ROWS = "row", "all"
 
@@ -67,11 +67,10 @@ def start_quality_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start keeping the checks current; progress is written below ``progress_folder``."""
-    base = progress_folder.rstrip("/")
+    write = OnceWriter(progress_folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.where((F.col("level") == ALL_ROWS) | (F.col("copies") >= 2))
-        write_batch_once(kept, base, batch_id)
+        write(batch.where((F.col("level") == ALL_ROWS) | (F.col("copies") >= 2)), batch_id)
 
     writer = (
         copy_counts(stream)
