@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def checked_small(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def checked_small(
+    small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, cache: bool = True
+) -> DataFrame:
     """``small`` marked for broadcast when it holds at most ``row_limit`` rows.
 
-    ``small`` is typically derived from metadata (one row per schema pair); it
-    is cached while its rows are counted, so the count and the later joins
-    compute it once. Beyond the limit it is returned as it is, uncached.
+    ``small`` is typically derived from metadata (one row per schema pair).
+    With ``cache`` it is cached while its rows are counted, so the count and
+    the later joins compute it once; without, it is computed again (for inputs
+    that are cheap to read). Beyond the limit it is returned as it is, uncached.
     """
-    small = small.cache()
+    if cache:
+        small = small.cache()
     if small.count() <= row_limit:
         return F.broadcast(small)
-    small.unpersist()
+    if cache:
+        small.unpersist()
     return small
 
 

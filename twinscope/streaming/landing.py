@@ -93,7 +93,7 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], with_keys).drop("attempt")
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     data = spark.read.schema(with_keys).parquet(base)
-    return data.join(checked_small(chosen), ["batch_id", "attempt"]).select(
+    return data.join(checked_small(chosen, cache=False), ["batch_id", "attempt"]).select(
         *schema.fieldNames(), "batch_id"
     )
 
