@@ -13,12 +13,14 @@ How a rule runs:
    parentheses a DDL or DML statement is a parse error, so it never runs.
    A fully qualified catalog name is not rebound: rule authors are trusted.
 3. Each rule becomes a one-row scalar subquery (``limit(1)``, first column),
-   and a batch of rules is answered by one Spark job. Catalyst merges
-   compatible aggregate subqueries, so KPIs over the same table share a scan.
+   and a batch of rules is answered by one Spark job. Rules are batched by
+   the files they read, and batches run side by side; within a batch Catalyst
+   merges compatible aggregate subqueries, so KPIs over the same table share
+   a scan.
 4. Rules that fail analysis are reported alone. A runtime failure (an ANSI
-   cast error, a division by zero) fails its whole batch, which is then split
-   into parts run side by side until the failing rules stand alone; other
-   rules keep their results.
+   cast error, a division by zero) fails its batch, the rules of one table,
+   which is then split into parts run side by side until the failing rules
+   stand alone; other rules keep their results.
 
 Only rule texts and one cell per rule reach the driver; table data never does.
 """
@@ -46,6 +48,8 @@ DEFAULT_BATCH = 64
 SPLIT_WAYS = 8
 # Rules analysed at once on the driver.
 ANALYSIS_THREADS = 8
+# Batches of rules run at once.
+BATCH_THREADS = 4
 
 
 @dataclass(frozen=True)
@@ -208,19 +212,31 @@ def evaluate(
             if statement is None:
                 return i, Cell(error=MISSING_STATEMENT)
             try:
-                return i, _probe_column(binding.query(statement), expected)
+                df = binding.query(statement)
+                column, dtype = _probe_column(df, expected)
+                return i, (column, dtype, tuple(sorted(df.inputFiles())))
             except Exception as exc:  # parse and analysis errors belong to one rule
                 return i, Cell(error=error_text(exc))
 
         # Rules are parsed and analysed on the driver, several at a time.
         with ThreadPoolExecutor(max_workers=ANALYSIS_THREADS) as pool:
             analysed = list(pool.map(analyse, distinct.items()))
-        pending: list[tuple[int, Column, T.DataType]] = []
+        # Rules are batched by the files they read: compatible aggregates over
+        # one table can share its scan only within a batch, and a rule that
+        # fails at run time makes only its own table's batch run again. The
+        # batches run side by side.
+        groups: dict[tuple[str, ...], list[tuple[int, Column, T.DataType]]] = {}
         for i, outcome in analysed:
             if isinstance(outcome, Cell):
                 results[i] = outcome
             else:
-                pending.append((i, *outcome))
-        for start in range(0, len(pending), batch_size):
-            _run_batch(spark, pending[start : start + batch_size], results)
+                column, dtype, files = outcome
+                groups.setdefault(files, []).append((i, column, dtype))
+        batches = [
+            group[start : start + batch_size]
+            for group in groups.values()
+            for start in range(0, len(group), batch_size)
+        ]
+        with ThreadPoolExecutor(max_workers=BATCH_THREADS) as pool:
+            list(pool.map(lambda batch: _run_batch(spark, batch, results), batches))
     return [results[distinct[k]] for k in keys]
