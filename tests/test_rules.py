@@ -53,6 +53,15 @@ def test_names_bind_ignoring_case_and_literals_stay(spark, schema):
     assert one(spark, schema, "SELECT MAX('order_data') FROM Order_Data").value == "order_data"
 
 
+def test_names_bind_ignoring_case_in_a_case_sensitive_session(spark, schema):
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        assert one(spark, schema, "SELECT COUNT(*) FROM ORDER_DATA").value == "3"
+        assert spark.conf.get("spark.sql.caseSensitive") == "true"
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
+
+
 def test_rule_may_bring_with_order_by_and_comments(spark, schema):
     text = "-- top status\nWITH t AS (SELECT status, COUNT(*) n FROM order_data GROUP BY status)\nSELECT status, n FROM t ORDER BY n DESC -- most first"
     assert one(spark, schema, text).value == "SHIPPED"

@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from twinscope.functions.types import is_floating, is_numeric
-from twinscope.operators.rules import NO_ROW, Cell, Probe, evaluate
-from twinscope.session import sql_conf
+from twinscope.operators.rules import NO_ROW, Cell, Probe, evaluate, rule_settings
 from twinscope.sources.tableset import TableSet
 
 VALUES_SCHEMA = T.StructType(
@@ -53,7 +52,7 @@ MATCH, MISMATCH, ERROR = "Match", "Mismatch", "Error"
 
 def both_sides(run, spark: SparkSession, source: TableSet, clone: TableSet):
     """Run ``run`` on both schemas at once; their Spark jobs share the cluster."""
-    with sql_conf(spark, "spark.sql.ansi.enabled", "true"), ThreadPoolExecutor(2) as pool:
+    with rule_settings(spark), ThreadPoolExecutor(2) as pool:
         s_future = pool.submit(run, source)
         c_future = pool.submit(run, clone)
         return s_future.result(), c_future.result()

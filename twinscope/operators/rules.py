@@ -27,11 +27,12 @@ Only rule texts and one cell per rule reach the driver; table data never does.
 
 from __future__ import annotations
 
+import contextlib
 import re
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,6 +109,15 @@ def error_text(exc: BaseException) -> str:
     return message.splitlines()[0] if message else type(exc).__name__
 
 
+@contextlib.contextmanager
+def rule_settings(spark: SparkSession) -> Iterator[None]:
+    """ANSI SQL, and table names that bind ignoring case, while rules run."""
+    with sql_conf(spark, "spark.sql.ansi.enabled", "true"), sql_conf(
+        spark, "spark.sql.caseSensitive", "false"
+    ):
+        yield
+
+
 TYPED_COMPARISON = (T.FloatType, T.DoubleType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -196,7 +206,8 @@ def evaluate(
 ) -> list[Cell]:
     """Run each probe's rule against ``schema``; one Cell per probe, in order.
 
-    Identical probes run once. Rules run with ANSI SQL semantics.
+    Identical probes run once. Rules run with ANSI SQL semantics, and table
+    names bind ignoring case whatever the session's setting.
     """
     distinct: dict[tuple[str | None, str | None], int] = {}
     keys = []
@@ -205,7 +216,7 @@ def evaluate(
         keys.append(key)
         distinct.setdefault(key, len(distinct))
     results: dict[int, Cell] = {}
-    with sql_conf(spark, "spark.sql.ansi.enabled", "true"), Binding(spark, schema) as binding:
+    with rule_settings(spark), Binding(spark, schema) as binding:
 
         def analyse(item: tuple[tuple[str | None, str | None], int]):
             (statement, expected), i = item
