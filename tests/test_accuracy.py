@@ -69,3 +69,80 @@ def brute_changed(folder: str) -> set[tuple[int, str]]:
 def test_changed_values_match_brute_force(spark, folder):
     got = {(r.order_id, r.column_name) for r in jobs.changed_values(spark, folder).collect()}
     assert got == brute_changed(folder)
+
+
+def _agrees(spark_value: str | None, duck_value) -> bool:
+    if duck_value is None or spark_value is None:
+        return duck_value is None and spark_value is None
+    if isinstance(duck_value, bool):
+        return spark_value == str(duck_value).lower()
+    if isinstance(duck_value, float):
+        got = float(spark_value)
+        if math.isnan(duck_value) or math.isnan(got):
+            return math.isnan(duck_value) and math.isnan(got)
+        return math.isclose(got, duck_value, rel_tol=1e-12)
+    if isinstance(duck_value, (int, Decimal)):
+        return Decimal(spark_value) == Decimal(duck_value)
+    return spark_value == str(duck_value)
+
+
+def test_kpi_values_agree_with_duckdb(spark, folder):
+    """Each stored KPI that DuckDB's dialect can run gives the same first cell."""
+    import duckdb
+    from pathlib import Path
+
+    got = {(r.kpi_id, r.kpi_name): r for r in jobs.kpi_values(spark, folder).collect()}
+    con = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+    checked = 0
+    for kpi_id, name, sql in con.execute("SELECT kpi_id, kpi_name, kpi_value FROM order_kpis").fetchall():
+        mine = got[(kpi_id, name)]
+        if sql is None or not sql.strip():
+            assert mine.error is not None
+            continue
+        try:
+            row = con.execute(sql.strip().rstrip(";")).fetchone()
+        except duckdb.Error:
+            continue  # a dialect difference or a failing rule: nothing to compare
+        if row is None:
+            assert mine.error is not None
+            continue
+        assert mine.error is None and _agrees(mine.value, row[0]), (name, mine.value, row[0])
+        checked += 1
+    assert checked >= 15
+
+
+def test_test_case_actuals_agree_with_duckdb(spark, folder):
+    """Each stored test that DuckDB's dialect can run has the same actual text."""
+    import duckdb
+    from pathlib import Path
+
+    from twinscope.operators import assertions
+
+    source = layout.source_schema(spark, folder)
+    tests = list(dict.fromkeys(assertions.load_tests(source.table(layout.TEST_CASES))))
+    rows = assertions.run_loaded(spark, source, tests)
+    con = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+    checked = 0
+    for test, (_, _, _, _, actual, status) in zip(tests, rows):
+        sql = test[4]
+        if sql is None or not sql.strip():
+            assert status == "ERROR"
+            continue
+        try:
+            row = con.execute(sql.strip().rstrip(";")).fetchone()
+        except duckdb.Error:
+            continue  # a dialect difference, a failing statement or a write
+        if status == "ERROR":
+            continue  # ANSI Spark fails where DuckDB may not (division by zero)
+        if row is None:
+            assert actual == "0"
+        elif isinstance(row[0], bool):
+            assert actual == str(row[0])
+        else:
+            assert _agrees(actual, row[0]), (test[1], actual, row[0])
+        checked += 1
+    assert checked >= 20
