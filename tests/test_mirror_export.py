@@ -130,3 +130,21 @@ def test_live_catalog_snapshot_feeds_drift(spark, tmp_path):
         ("t", "extra", "Missing in source", None, "string"),
         ("t", "id", "Type Changed", "int", "bigint"),
     ]
+
+
+def test_live_catalog_counts_rows_for_mirror_status(spark, tmp_path):
+    from twinscope.sources.catalog import catalog_snapshot
+
+    base = name("counted")
+    source = TableSet(base, odd_tables(spark))
+    spark.sql(f"CREATE NAMESPACE {base} LOCATION '{tmp_path / 'a'}'")
+    for table, df in source.tables.items():
+        df.write.format("parquet").saveAsTable(f"{base}.{table}")
+    mirror.mirror_schema(spark, TableSet.from_namespace(spark, base), f"{base}_CLONE",
+                         location=str(tmp_path / "b"))
+    tables, _ = catalog_snapshot(spark, [base, f"{base}_CLONE"], count_rows=True)
+    counts = {(r.table_schema, r.table_name): r.row_count for r in tables.collect()}
+    assert counts[(base, "order_data")] == 3 and counts[(f"{base}_CLONE", "order_data")] == 3
+    cmp = drift.catalog_comparison(tables)
+    status = drift.mirror_status(cmp, drift.schema_pairs(tables)).first()
+    assert (status.source_tables, status.cloned_tables, status.status) == (2, 2, "Success")

@@ -6,7 +6,7 @@ view (``catalog_tables``) and one row per column (``catalog_columns``), as an
 session's catalog, so those operators run on live namespaces as well as on a
 stored snapshot. Only metadata is read: names come from the catalog API and
 declared types from each table's schema (``varchar(n)`` kept), so no table
-data is scanned and row counts are left NULL.
+data is scanned and row counts are left NULL unless asked for.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinscope.functions.types import declared_type
 from twinscope.sources.tableset import quote_identifier
@@ -30,11 +31,32 @@ COLUMNS_SCHEMA = (
 )
 
 
+def _row_counts(spark: SparkSession, names: list[tuple[str, str]]) -> dict[tuple[str, str], int]:
+    """Row counts of the given tables, answered by one Spark job."""
+    frames = [
+        spark.table(f"{quote_identifier(ns)}.{quote_identifier(t)}")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(ns).alias("ns"), F.lit(t).alias("t"), "n")
+        for ns, t in names
+    ]
+    if not frames:
+        return {}
+    union = frames[0]
+    for frame in frames[1:]:
+        union = union.unionByName(frame)
+    return {(r["ns"], r["t"]): r["n"] for r in union.collect()}
+
+
 def catalog_snapshot(
-    spark: SparkSession, namespaces: Iterable[str] | None = None
+    spark: SparkSession, namespaces: Iterable[str] | None = None, count_rows: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(catalog_tables, catalog_columns) of the given namespaces (default: all)
-    of the current catalog. Temporary views are not part of any namespace."""
+    of the current catalog. Temporary views are not part of any namespace.
+
+    With ``count_rows`` the base tables' row counts are filled in (one job
+    over all of them; Parquet answers counts from its footers). Views keep a
+    NULL count, as in a warehouse catalog.
+    """
     catalog = spark.catalog.currentCatalog()
     names = list(namespaces) if namespaces is not None else [
         d.name for d in spark.catalog.listDatabases()
@@ -61,6 +83,9 @@ def catalog_snapshot(
                         (field.metadata or {}).get("comment"),
                     )
                 )
+    if count_rows:
+        counts = _row_counts(spark, [(t[1], t[2]) for t in tables if t[3] == "BASE TABLE"])
+        tables = [(*t[:4], counts.get((t[1], t[2])), *t[5:]) for t in tables]
     return (
         spark.createDataFrame(tables, TABLES_SCHEMA),
         spark.createDataFrame(columns, COLUMNS_SCHEMA),
