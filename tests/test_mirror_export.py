@@ -148,3 +148,25 @@ def test_live_catalog_counts_rows_for_mirror_status(spark, tmp_path):
     cmp = drift.catalog_comparison(tables)
     status = drift.mirror_status(cmp, drift.schema_pairs(tables)).first()
     assert (status.source_tables, status.cloned_tables, status.status) == (2, 2, "Success")
+
+
+def test_catalog_table_details_survive_the_mirror(spark, tmp_path):
+    src = name("detailed")
+    spark.sql(f"CREATE NAMESPACE {src} LOCATION '{tmp_path / 'src'}'")
+    spark.sql(
+        f"CREATE TABLE {src}.t (id INT, code VARCHAR(10) DEFAULT 'x' COMMENT 'the code', p INT) "
+        "USING parquet PARTITIONED BY (p) COMMENT 'orders by code' TBLPROPERTIES ('owner.team' = 'it''s ours')"
+    )
+    spark.sql(f"INSERT INTO {src}.t (id, p) VALUES (1, 7)")
+    target = name()
+    result = mirror.mirror_schema(spark, TableSet.from_namespace(spark, src), target, location=str(tmp_path / "t"))
+    assert result.first().status == "Success"
+    copy = spark.table(f"{target}.t")
+    code = copy.schema["code"].metadata
+    assert (code.get("comment"), code.get("CURRENT_DEFAULT")) == ("the code", "'x'")
+    assert spark.catalog.getTable(f"{target}.t").description == "orders by code"
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {target}.t").collect()}
+    assert properties["owner.team"] == "it's ours"
+    partitions = [c.name for c in spark.catalog.listColumns(f"{target}.t") if c.isPartition]
+    assert partitions == ["p"]
+    assert copy.collect()[0].code == "x"

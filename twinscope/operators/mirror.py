@@ -2,7 +2,9 @@
 target namespace of the session catalog, then verify the copy.
 
 The copy is a distributed write per table (``saveAsTable``), never a pass
-through the driver. Each table is written under a staging name first; while it
+through the driver. Column types (``varchar(n)`` included), comments,
+defaults and partitioning come with the schema; a catalog table's comment and
+user properties are copied too, and views are copied as tables. Each table is written under a staging name first; while it
 is written, ``observe`` fingerprints the source rows (count plus two
 order-free row-hash sums), so the source is read once. The staged table is then
 scanned once and must show the same columns (names, declared types, order) and
@@ -32,7 +34,7 @@ from pyspark.sql import types as T
 
 from twinscope.functions.rows import checksum_aggregates
 from twinscope.operators.reconcile import column_signature
-from twinscope.sources.tableset import TableSet, quote_identifier
+from twinscope.sources.tableset import TableSet, quote_identifier, sql_string
 
 STAGING_PREFIX = "_twinscope_staging_"
 CLONE_SUFFIX = "_CLONE"
@@ -142,6 +144,28 @@ def _partition_columns(spark: SparkSession, source: TableSet, table: str) -> lis
     ]
 
 
+# Table properties that Spark or the catalog set themselves, not copied.
+RESERVED_PROPERTY_PREFIXES = ("spark.sql.", "transient_lastDdlTime", FINGERPRINT_PROPERTY)
+
+
+def _table_properties(spark: SparkSession, source: TableSet, table: str) -> dict[str, str]:
+    """User table properties of a catalog source table."""
+    if source.namespace is None:
+        return {}
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_qualified(source.namespace, table)}").collect()
+    return {
+        r["key"]: r["value"]
+        for r in rows
+        if not r["key"].startswith(RESERVED_PROPERTY_PREFIXES)
+    }
+
+
+def _table_comment(spark: SparkSession, source: TableSet, table: str) -> str | None:
+    if source.namespace is None:
+        return None
+    return spark.catalog.getTable(_qualified(source.namespace, table)).description
+
+
 def _copy_table(
     spark: SparkSession, source: TableSet, table: str, target: str, fmt: str
 ) -> tuple[int, int, str]:
@@ -166,10 +190,23 @@ def _copy_table(
     if not same:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         return expected.rows, copied.rows, PARTIAL
-    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{FINGERPRINT_PROPERTY}' = '{copied.text()}')")
+    properties = {**_table_properties(spark, source, table), FINGERPRINT_PROPERTY: copied.text()}
+    listed = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items())
+    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({listed})")
+    comment = _table_comment(spark, source, table)
+    if comment:
+        spark.sql(f"COMMENT ON TABLE {staging} IS {sql_string(comment)}")
     spark.sql(f"DROP TABLE IF EXISTS {final}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {final}")
-    return expected.rows, copied.rows, SUCCESS
+    if partitions:
+        # A renamed partitioned table keeps its partitions' old locations in
+        # the catalog until they are found again under its new folder.
+        spark.sql(f"ALTER TABLE {final} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(final)
+    # The last check reads the table under its final name: the row count
+    # comes from Parquet footers, so it costs no scan of the data.
+    landed = spark.table(final).count()
+    return expected.rows, landed, SUCCESS if landed == expected.rows else PARTIAL
 
 
 def _stored_fingerprint(spark: SparkSession, table: str) -> str | None:

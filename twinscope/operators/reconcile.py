@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from twinscope.functions.rows import col, comparable_sql, comparable_value, groups_directly, row_keys
 from twinscope.functions.types import declared_type
-from twinscope.sources.tableset import TableSet, quote_identifier
+from twinscope.sources.tableset import TableSet, quote_identifier, sql_string
 
 SOURCE_ONLY, CLONE_ONLY = "source_only", "clone_only"
 MISSING_IN_CLONE, MISSING_IN_SOURCE = "Missing in clone", "Missing in source"
@@ -395,11 +395,6 @@ PROFILE_ORDERED = (
 )
 
 
-def _sql_text(value: str) -> str:
-    """A SQL string literal holding ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def column_profiles(source: DataFrame, clone: DataFrame, lg_k: int = 14) -> DataFrame:
     """Side-by-side profiles of every common column, from one scan of each side.
 
@@ -445,8 +440,8 @@ def column_profiles(source: DataFrame, clone: DataFrame, lg_k: int = 14) -> Data
             f" AND s{i}_min <=> c{i}_min AND s{i}_max <=> c{i}_max"
         )
         return (
-            f"named_struct('column_name', {_sql_text(n)}, "
-            f"'data_type', {_sql_text(types[n].simpleString())}, "
+            f"named_struct('column_name', {sql_string(n)}, "
+            f"'data_type', {sql_string(types[n].simpleString())}, "
             f"'source_values', CAST(s{i}_filled AS BIGINT), 'clone_values', CAST(c{i}_filled AS BIGINT), "
             f"'source_nulls', CAST(s{i}_nulls AS BIGINT), 'clone_nulls', CAST(c{i}_nulls AS BIGINT), "
             f"'source_distinct', s{i}_distinct, 'clone_distinct', c{i}_distinct, "
