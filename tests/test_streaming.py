@@ -99,3 +99,15 @@ def test_a_restarted_writer_skips_committed_batches(spark, tmp_path):
     restarted(spark.createDataFrame([(2,)], schema), 1)
     got = sorted((r.x, r.batch_id) for r in read_batches(spark, folder, schema).collect())
     assert got == [(1, 0), (2, 1)]
+
+
+def test_quality_stream_takes_wide_tables(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    inbox, progress, ckpt = (str(tmp_path / n) for n in ("in", "progress", "ckpt"))
+    wide = spark.range(6).select(*[(F.col("id") % 3 + i).alias(f"c{i}") for i in range(80)])
+    wide.write.parquet(inbox)
+    stream_df = spark.readStream.schema(wide.schema).parquet(inbox)
+    quality_stream.start_quality_stream(stream_df, progress, ckpt).awaitTermination()
+    got = {r.check_name: r.actual for r in quality_stream.current_checks(spark, progress, wide.schema, "w").collect()}
+    assert got == {"Row Count": 6, "Duplicates": 3}

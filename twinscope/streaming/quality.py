@@ -48,16 +48,17 @@ def _state_key(field: T.StructField) -> Column:
 def copy_counts(stream: DataFrame) -> DataFrame:
     """Running copies per distinct row plus one running total of all rows.
 
-    Columns: k0..kN (the row), ``copies`` and ``level`` ('row' or 'all').
+    Columns: ``row`` (a struct of the whole row), ``copies`` and ``level``
+    ('row' or 'all'). The row is one grouping key, so tables of any width fit
+    the grouping sets.
     """
     keys = [_state_key(f).alias(f"k{i}") for i, f in enumerate(stream.schema.fields)]
-    keyed = stream.select(*keys)
-    names = keyed.columns
-    counted = keyed.groupingSets([names, []], *names).agg(
+    keyed = stream.select(F.struct(*keys).alias("row"))
+    counted = keyed.groupingSets([["row"], []], "row").agg(
         F.count(F.lit(1)).alias("copies"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, ROW_GROUP).otherwise(ALL_ROWS)
-    return counted.select(*names, "copies", level.alias("level"))
+    return counted.select("row", "copies", level.alias("level"))
 
 
 def start_quality_stream(
@@ -97,11 +98,10 @@ def current_checks(
 ) -> DataFrame:
     """The row-count and duplicate checks as of the last committed batch."""
     progress = read_batches(spark, progress_folder, copy_counts_schema(spark, stream_schema))
-    keys = [c for c in progress.columns if c.startswith("k") and c[1:].isdigit()]
     is_row = F.col("level") == ROW_GROUP
     profile = progress.agg(
         F.coalesce(F.max(F.when(~is_row, F.col("copies"))), F.lit(0)).cast("bigint").alias("rows"),
-        F.count_distinct(F.when(is_row, F.struct(*keys))).cast("bigint").alias("duplicate_groups"),
+        F.count_distinct(F.when(is_row, F.col("row"))).cast("bigint").alias("duplicate_groups"),
     )
     return _details(
         profile,
