@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from twinscope.operators import drift, inventory
 
@@ -125,8 +126,6 @@ def test_swapping_sides_swaps_labels(spark, snapshot):
     sides = drift.pair_sides(drift.schema_pairs(tables))
     side_tables = drift.catalog_side_tables(tables, sides)
     side_columns = drift.catalog_side_columns(columns, sides)
-    from pyspark.sql import functions as F
-
     flip = F.when(F.col("side") == "source", "clone").otherwise("source")
     swapped = drift.compare(side_tables.withColumn("side", flip), side_columns.withColumn("side", flip))
     label = {"Missing in clone": "Missing in source", "Missing in source": "Missing in clone"}
@@ -138,19 +137,13 @@ def test_swapping_sides_swaps_labels(spark, snapshot):
 def test_schema_has_no_drift_against_itself(spark, snapshot):
     tables, columns = snapshot
     src = tables.where("table_schema = 'SALES'")
-    twin = src.withColumn("table_schema", F_lit("SALES_CLONE"))
+    twin = src.withColumn("table_schema", F.lit("SALES_CLONE"))
     cols = columns.where("table_schema = 'SALES'")
-    twin_cols = cols.withColumn("table_schema", F_lit("SALES_CLONE"))
+    twin_cols = cols.withColumn("table_schema", F.lit("SALES_CLONE"))
     cmp = drift.catalog_comparison(src.unionByName(twin), cols.unionByName(twin_cols))
     assert drift.schema_drift(cmp).count() == 0
 
 
-def F_lit(value):
-    from pyspark.sql import functions as F
-
-    return F.lit(value)
-
-
 def test_inventories(snapshot):
     tables, columns = snapshot
     assert inventory.table_inventory(tables).count() == 13
@@ -232,3 +225,19 @@ def test_drift_matches_brute_force(spark, source, clone):
         for r in drift.schema_drift(cmp).collect()
     }
     assert got == brute_drift(tables, columns)
+
+
+def test_type_families_follow_substring_rules(spark):
+    from twinscope.functions.types import type_family
+
+    cases = {
+        "NUMBER(38,0)": "numeric", "INTEGER": "numeric", "INTERVAL DAY": "numeric",
+        "float": "numeric", "DOUBLE": "numeric", "DATE": "date", "TIMESTAMP_NTZ(9)": "date",
+        "timestamp_ltz(9)": "date", "VARCHAR(256)": "string", "varchar(16)": "string",
+        "TEXT": "string", "STRING": "string", "TIME(9)": "other", "CHAR(32)": "other",
+        "BOOLEAN": "other", "VARIANT": "other", "ARRAY": "other", "OBJECT": "other",
+        "BINARY(8388608)": "other", "GEOGRAPHY": "other", "DATETIME_INT": "numeric",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: r.f for r in df.select("t", type_family(F.col("t")).alias("f")).collect()}
+    assert got == cases
