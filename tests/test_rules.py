@@ -192,3 +192,14 @@ def test_kpi_values_and_compare(spark, schema):
     assert [(r.difference, r.status) for r in report] == [
         (1.0, "Mismatch"), (1.0, "Mismatch"), (None, "Error"), (None, "Error")
     ]
+
+
+def test_categories_of_a_schema_without_tests_is_none(spark, schema):
+    assert assertions.categories_of(schema) is None
+    cases = spark.createDataFrame(
+        [(1, "A", "X", "d", "SELECT 1", "1"), (2, "B", None, "d", "SELECT 1", "1"), (3, "C", "x", "d", "SELECT 1", "1")],
+        "test_case_id bigint, test_abbreviation string, table_name string, test_description string, "
+        "sql_code string, expected_result string",
+    )
+    with_tests = TableSet("s", {**schema.tables, "TEST_CASES": cases})
+    assert [r.table_name for r in assertions.categories_of(with_tests).collect()] == ["X", "x"]

@@ -66,6 +66,11 @@ def test_categories(test_cases: DataFrame) -> DataFrame:
     return names.where(F.col("table_name").isNotNull()).distinct().orderBy("table_name")
 
 
+def categories_of(schema: TableSet, table: str = "test_cases") -> DataFrame | None:
+    """The test categories of a schema, or None when it has no test-case table."""
+    return test_categories(schema.table(table)) if schema.has(table) else None
+
+
 def select_test_cases(
     test_cases: DataFrame,
     category: str | None = None,
