@@ -170,3 +170,24 @@ def test_catalog_table_details_survive_the_mirror(spark, tmp_path):
     partitions = [c.name for c in spark.catalog.listColumns(f"{target}.t") if c.isPartition]
     assert partitions == ["p"]
     assert copy.collect()[0].code == "x"
+
+
+def test_validate_deployment_writes_every_report(spark, tmp_path):
+    from twinscope.plans import workflows
+
+    data = odd_tables(spark)
+    source = TableSet("src", data)
+    clone = TableSet("cln", {**data, "order_data": data["order_data"].limit(1)})
+    kpi_table = spark.createDataFrame(
+        [(1, "rows", "SELECT COUNT(*) FROM order_data")], "kpi_id bigint, kpi_name string, kpi_value string"
+    )
+    result = workflows.validate_deployment(
+        spark, source, clone, kpi_table=kpi_table, report_folder=str(tmp_path / "reports")
+    )
+    assert set(result.paths) == {"schema_drift", "table_counts", "source_quality", "clone_quality", "kpi_results"}
+    assert result.reports["schema_drift"].count() == 0
+    counts = {r.table_name: r.status for r in result.reports["table_counts"].collect()}
+    assert counts == {"order_data": "Mismatch", "order_kpis": "Match"}
+    assert result.reports["kpi_results"].first().status == "Mismatch"
+    back = export.read_report(spark, result.paths["clone_quality"]).collect()
+    assert sorted(r.check_name for r in back) == ["Duplicates", "Row Count"]

@@ -19,7 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinscope.operators import assertions, drift, kpis, quality
+from twinscope.operators import assertions, drift, kpis, quality, reconcile
 from twinscope.session import shared_folder
 from twinscope.sources import export
 from twinscope.sources.tableset import TableSet
@@ -110,3 +110,48 @@ def quality_workflow(
         report = _materialise(report)
         export.export_report(report, report_folder, export.DQ_REPORT)
     return report
+
+
+@dataclass(frozen=True)
+class DeploymentReport:
+    """Every report of one deployment check, by name, and the CSV paths written."""
+
+    reports: dict[str, DataFrame]
+    paths: dict[str, str]
+
+
+def validate_deployment(
+    spark: SparkSession,
+    source: TableSet,
+    clone: TableSet,
+    kpi_table: DataFrame | None = None,
+    test_cases: DataFrame | None = None,
+    min_rows: int = 1,
+    report_folder: str | None = None,
+    when: datetime | None = None,
+) -> DeploymentReport:
+    """Run the whole check of a deployment: drift between the two schemas,
+    row counts per table, the stored KPIs on both, the stored tests on the
+    clone and the quality checks of both, each also written as a CSV report.
+
+    Reports built from table data are checkpointed before they are written,
+    so each is computed once.
+    """
+    cmp = drift.tableset_comparison(spark, source, clone)
+    reports: dict[str, DataFrame] = {
+        "schema_drift": drift.schema_drift(cmp),
+        "table_counts": reconcile.table_row_count_compare(source, clone),
+        "source_quality": quality.quality_run(quality.data_tables(source), min_rows),
+        "clone_quality": quality.quality_run(quality.data_tables(clone), min_rows),
+    }
+    if kpi_table is not None:
+        reports[export.KPI_RESULTS] = kpis.kpi_compare(spark, source, clone, kpi_table)
+    if test_cases is not None:
+        reports[export.TEST_RESULTS] = assertions.run_test_cases(spark, clone, test_cases)
+    paths: dict[str, str] = {}
+    if report_folder is not None:
+        when = when or datetime.now()
+        for name in list(reports):
+            reports[name] = _materialise(reports[name])
+            paths[name] = export.export_report(reports[name], report_folder, name, when)
+    return DeploymentReport(reports, paths)
