@@ -1 +1,8 @@
-"""operators of twinscope."""
+"""The checks themselves, each from DataFrames to a DataFrame.
+
+inventory (tables and columns of a catalog snapshot or of table sets), drift
+(table, column and type differences between a schema and its clone), quality
+(row counts, duplicate rows, scores), rules (running stored SQL), kpis and
+assertions (stored KPIs and test cases), reconcile (row, key, value and daily
+reconciliation, table counts, profiles), mirror (copying a schema).
+"""
