@@ -14,6 +14,11 @@ from twinscope.llm.licenses import scan_licenses
 from twinscope.llm.packing import pack_documents
 from twinscope.llm.sharding import shuffle_into_shards
 from twinscope.llm.url_filter import filter_urls
+from twinscope.llm.warc import read_archives, resolve_revisits, write_archives
+from twinscope.session import fresh_folder
+
+#: The date in the headers of archives written here, so that equal pages give equal archives.
+ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +87,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_languages(documents.where(~held_out))
     found = identify_language(documents.select("doc_id", "text", held_out.alias("held_out")), model)
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into deduplicated archives, and report every record as read back from them."""
+    archives = fresh_folder(spark, "archives")
+    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives, ARCHIVE_DATE)
+    return resolve_revisits(read_archives(spark, archives)).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
