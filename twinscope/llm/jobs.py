@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinscope.llm.jaccard import link_documents
 from twinscope.llm.language import identify_language, learn_languages
 from twinscope.llm.licenses import scan_licenses
 from twinscope.llm.packing import pack_documents
@@ -96,3 +97,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_revisits(read_archives(spark, archives)).select(
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose five-word shingles agree in 75 % or more, directly or through others."""
+    return link_documents(spark.read.parquet(f"{folder}/documents.parquet"))
