@@ -83,29 +83,30 @@ def best_paths(messages: DataFrame) -> DataFrame:
         .checkpoint()
     )
     has_reply = nodes.select("conversation", F.col("up").alias("message")).where("message is not null").distinct()
-    jumps = []
+    jumps, rooted, climbing = [], nodes.where("up is null"), nodes.where("up is not null")
     total = nodes.count()
-    while nodes.where("up is not null").limit(1).count() and 1 << len(jumps) < 2 * total:
-        jumps.append(nodes.where("up is not null").select("conversation", "message", "up"))
-        above = nodes.select(
+    while climbing.limit(1).count() and 1 << len(jumps) < 2 * total:
+        jumps.append(climbing.select("conversation", "message", "up"))
+        above = rooted.unionByName(climbing).select(
             "conversation",
             F.col("message").alias("up"),
             F.col("up").alias("_up"),
             F.col("score").alias("_score"),
             F.col("depth").alias("_depth"),
         )
-        nodes = (
-            nodes.join(above, ["conversation", "up"], "left")
+        climbed = (
+            climbing.join(above, ["conversation", "up"])
             .select(
                 "conversation",
                 "message",
                 F.col("_up").alias("up"),
-                (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
-                (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+                (F.col("score") + F.col("_score")).alias("score"),
+                (F.col("depth") + F.col("_depth")).alias("depth"),
             )
             .checkpoint()
         )
-    rooted = nodes.where("up is null")
+        rooted = rooted.unionByName(climbed.where("up is null"))
+        climbing = climbed.where("up is not null")
     leaves = rooted.join(has_reply, ["conversation", "message"], "left_anti")
     best = leaves.groupBy("conversation").agg(
         F.max_by("message", F.struct("score", "depth", F.negative("message"))).alias("message")
