@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinscope.llm.decontaminate import find_leaks
 from twinscope.llm.jaccard import link_documents
 from twinscope.llm.language import identify_language, learn_languages
 from twinscope.llm.licenses import scan_licenses
@@ -102,3 +103,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose five-word shingles agree in 75 % or more, directly or through others."""
     return link_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with that item and how sure the find is."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = find_leaks(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
