@@ -30,7 +30,7 @@ WINDOWS = (16, 32, 64)
 NEAR = 0.25
 
 #: Share of an item's words, in their order, that makes a leak alone, and with the answer.
-COPIED, REWORDED = 0.8, 0.6
+COPIED, REWORDED = 0.7, 0.6
 
 #: Share of the answer's words that must be there. Without an answer column, an item's last third is its answer.
 ANSWERED = 0.5
