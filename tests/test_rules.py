@@ -113,7 +113,7 @@ def test_failures_stay_with_their_rule(spark, schema):
     probes.append(Probe("SELECT no_such_column FROM order_data"))
     probes.append(Probe("SELECT COUNT(*) FROM no_such_table"))
     probes += [Probe(f"SELECT COUNT(*) + {i} FROM order_lines") for i in range(20)]
-    cells = evaluate(spark, schema, probes, batch_size=16)
+    cells = evaluate(spark, schema, probes)
     assert cells[0].value == "3"
     assert cells[1].error.startswith("[CAST_INVALID_INPUT]")
     assert cells[2].error.startswith("[DIVIDE_BY_ZERO]")

@@ -58,12 +58,12 @@ def test_kpi_stream_matches_batch(spark, tmp_path):
          (3, "bad", "SELECT nope FROM order_data")],
         "kpi_id bigint, kpi_name string, kpi_value string",
     )
-    for rows in (FIRST, SECOND):
+    for rows in (FIRST, SECOND):  # two files each, one a batch: four batches in all
         arrive(spark, rows, inbox)
-        kpi_stream.start_kpi_stream(
-            spark, stream(spark, inbox, None), "order_data", static, defs, state, ckpt
-        ).awaitTermination()
-    got = sorted((r.kpi_id, r.value, r.error is None) for r in kpi_stream.current_values(spark, state).collect())
+        kpi_stream.start_kpi_stream(stream(spark, inbox), state, ckpt).awaitTermination()
+    schema = spark.createDataFrame([], SCHEMA).schema
+    values = kpi_stream.current_values(spark, schema, "order_data", static, defs, state)
+    got = sorted((r.kpi_id, r.value, r.error is None) for r in values.collect())
     full = TableSet("source", {"order_data": spark.createDataFrame(FIRST + SECOND, SCHEMA), "order_lines": lines})
     want = sorted((r.kpi_id, r.value, r.error is None) for r in kpis.kpi_values(spark, full, defs).collect())
     assert got == want == [(1, "8", True), (2, "1", True), (3, None, False)]

@@ -80,12 +80,20 @@ def groups_directly(df: DataFrame) -> bool:
 
 
 def null_mask(df: DataFrame) -> Column:
-    """A text of one flag per column telling which columns are NULL.
+    """A text that tells which columns are NULL, and where NULLs lie in nested ones.
 
-    Spark's row hashes skip NULL inputs, so (NULL, 'a') and ('a', NULL) would
-    hash alike; hashing the mask as well tells them apart.
+    Spark's row hashes skip NULL inputs at every level, so (NULL, 'a') and
+    ('a', NULL) would hash alike; hashing the mask as well tells them apart. For
+    a list, struct or map the mask is its JSON text, NULL fields included.
     """
-    flags = [F.when(col(f.name).isNull(), "1").otherwise("0") for f in df.schema.fields]
+    nested = (T.ArrayType, T.StructType, T.MapType)
+    shown = {
+        f.name: F.to_json(F.struct(comparable(f).alias("v")), {"ignoreNullFields": "false"})
+        if isinstance(f.dataType, nested)
+        else F.lit("0")
+        for f in df.schema.fields
+    }
+    flags = [F.when(col(f.name).isNull(), "1").otherwise(shown[f.name]) for f in df.schema.fields]
     return F.concat(*flags) if flags else F.lit("")
 
 

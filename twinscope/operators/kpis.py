@@ -92,10 +92,14 @@ def kpi_values(spark: SparkSession, schema: TableSet, kpis: DataFrame) -> DataFr
     return spark.createDataFrame(rows, VALUES_SCHEMA)
 
 
-def _number(text: str, floating: bool) -> float | Decimal | None:
+def _double(cell: Cell) -> float:
+    return float(cell.value) if cell.number is None else cell.number
+
+
+def _number(text: str) -> Decimal | None:
     try:
-        return float(text) if floating else Decimal(text)
-    except (ValueError, InvalidOperation):
+        return Decimal(text)
+    except InvalidOperation:
         return None
 
 
@@ -115,7 +119,9 @@ def compare_cells(source: Cell, clone: Cell, tolerance: float = 0.0) -> tuple[fl
         and is_numeric(c_type)
     ):
         floating = is_floating(s_type) or is_floating(c_type)
-        s_num, c_num = _number(s_value, floating), _number(c_value, floating)
+        # a FLOAT's text is shorter than its value, so doubles come from the cell
+        s_num = _double(source) if floating else _number(s_value)
+        c_num = _double(clone) if floating else _number(c_value)
         if s_num is not None and c_num is not None:
             diff = s_num - c_num
             as_double = float(diff)

@@ -196,7 +196,7 @@ def _copy_table(
     comment = _table_comment(spark, source, table)
     if comment:
         spark.sql(f"COMMENT ON TABLE {staging} IS {sql_string(comment)}")
-    spark.sql(f"DROP TABLE IF EXISTS {final}")
+    _drop(spark, target, table)
     spark.sql(f"ALTER TABLE {staging} RENAME TO {final}")
     if partitions:
         # A renamed partitioned table keeps its partitions' old locations in
@@ -209,19 +209,10 @@ def _copy_table(
     return expected.rows, landed, SUCCESS if landed == expected.rows else PARTIAL
 
 
-def _stored_fingerprint(spark: SparkSession, table: str) -> str | None:
-    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
-        if row["key"] == FINGERPRINT_PROPERTY:
-            return row["value"]
-    return None
-
-
 def _complete_in_target(spark: SparkSession, source: TableSet, table: str, target: str) -> tuple[int, int] | None:
-    """(rows, rows) when the target already holds an exact copy of the table.
+    """(source rows, target rows) when the target already holds an exact copy of the table.
 
-    A table this mirror verified carries its fingerprint as a property, so only
-    the source is scanned to see whether it still matches; any other table is
-    fingerprinted too.
+    Both sides are read: the target may have changed since it was copied.
     """
     name = _qualified(target, table)
     if not spark.catalog.tableExists(name):
@@ -229,10 +220,16 @@ def _complete_in_target(spark: SparkSession, source: TableSet, table: str, targe
     src, dst = source.tables[table], spark.table(name)
     if column_signature(src) != column_signature(dst):
         return None
-    wanted = _fingerprint(src)
-    stored = _stored_fingerprint(spark, name)
-    found = stored if stored is not None else _fingerprint(dst).text()
-    return (wanted.rows, wanted.rows) if found == wanted.text() else None
+    wanted, found = _fingerprint(src), _fingerprint(dst)
+    return (wanted.rows, found.rows) if found == wanted else None
+
+
+def _drop(spark: SparkSession, namespace: str, table: str) -> None:
+    """Drop a table or view of the target, if it exists."""
+    name = _qualified(namespace, table)
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {name}")
 
 
 def mirror_schema(
@@ -256,17 +253,15 @@ def mirror_schema(
     target = target or f"{source.name}{CLONE_SUFFIX}"
     exists = _check_guards(spark, source, target, overwrite, resume, location)
     if not exists:
-        where = f" LOCATION '{location}'" if location else ""
+        where = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE {quote_identifier(target)}{where}")
     wanted = {t.upper() for t in source.names()}
     for t in spark.catalog.listTables(target):
         if t.isTemporary:
             continue
-        stray = t.name.upper() not in wanted
-        if stray or t.name.lower().startswith(STAGING_PREFIX):
-            spark.sql(f"DROP TABLE IF EXISTS {_qualified(target, t.name)}")
-        elif overwrite and not resume:
-            spark.sql(f"DROP TABLE IF EXISTS {_qualified(target, t.name)}")
+        if t.name.lower().startswith(STAGING_PREFIX):
+            _drop(spark, target, t.name)
+
     def copy(table: str) -> tuple[str, int, int, str]:
         done = _complete_in_target(spark, source, table, target) if resume else None
         if done is not None:
@@ -277,6 +272,11 @@ def mirror_schema(
     # concurrent jobs keep the cluster busy while one table finishes.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_tables, len(source.tables)))) as pool:
         rows = list(pool.map(copy, source.names()))
+    # A copy replaces its table only once it is verified, and tables that the
+    # source lacks go last: a mirror that fails leaves the old target in place.
+    for t in spark.catalog.listTables(target):
+        if not t.isTemporary and t.name.upper() not in wanted:
+            _drop(spark, target, t.name)
     present = {t.name.upper() for t in spark.catalog.listTables(target) if not t.isTemporary}
     checked = [
         (name, src_rows, copied, status if name.upper() in present else PARTIAL)

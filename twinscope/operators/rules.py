@@ -6,21 +6,20 @@ is the first column of its first row, in the query's own order.
 How a rule runs:
 
 1. The table set's tables are registered as uniquely named temporary views.
-2. The rule is wrapped as ``WITH <table> AS (SELECT * FROM <view>), ...
-   SELECT * FROM (<rule>)``, with the rule on lines of its own. Names in the
-   rule bind to the table set ignoring case, literals are left alone, and the
-   rule may bring its own ``WITH``, ``ORDER BY`` and comments. Inside the
-   parentheses a DDL or DML statement is a parse error, so it never runs.
+2. The rule becomes the last of several named queries, ``WITH <table> AS
+   (SELECT * FROM <view>), ..., <rule> AS (...)``, on lines of its own. Names in
+   it bind to the table set ignoring case, literals are left alone, and the
+   rule may bring its own ``WITH``, ``ORDER BY`` and comments. Only a query can
+   stand there: DDL, DML, a bare table name, a function call or a join is a
+   parse error, so it never runs.
    A fully qualified catalog name is not rebound: rule authors are trusted.
 3. Each rule becomes a one-row scalar subquery (``limit(1)``, first column),
-   and a batch of rules is answered by one Spark job. Rules are batched by
-   the files they read, and batches run side by side; within a batch Catalyst
-   merges compatible aggregate subqueries, so KPIs over the same table share
-   a scan.
-4. Rules that fail analysis are reported alone. A runtime failure (an ANSI
-   cast error, a division by zero) fails its batch, the rules of one table,
-   which is then split into parts run side by side until the failing rules
-   stand alone; other rules keep their results.
+   and jobs run side by side. Plain aggregates over the same table are one
+   job, in which Catalyst merges them into one scan; every other rule is a job
+   of its own.
+4. Rules that fail analysis are reported alone, and so is a runtime failure (an
+   ANSI cast error, a division by zero). Only if it shares a scan are the rules
+   of that scan run again, in parts, until the failing ones stand alone.
 
 Only rule texts and one cell per rule reach the driver; table data never does.
 """
@@ -44,13 +43,17 @@ from twinscope.sources.tableset import TableSet, quote_identifier
 
 MISSING_STATEMENT = "missing statement: the rule has no SQL text"
 NO_ROW = "no row: the query returned no row"
-DEFAULT_BATCH = 64
 # A batch that fails at run time is split into this many parts, run at once.
 SPLIT_WAYS = 8
 # Rules analysed at once on the driver.
 ANALYSIS_THREADS = 8
-# Batches of rules run at once.
-BATCH_THREADS = 4
+# Jobs run at once.
+BATCH_THREADS = 8
+# What a plain aggregate over one table doesn't have; it decides who shares a job, not any result.
+OWN_SCAN = re.compile(
+    r"\b(where|join|group|having|union|intersect|except|over|filter|with|limit|order|distinct|cast)\b|/|select.*\bselect\b",
+    re.IGNORECASE | re.DOTALL,
+)
 
 
 @dataclass(frozen=True)
@@ -65,13 +68,15 @@ class Probe:
 class Cell:
     """The outcome of one rule.
 
-    ``value`` is ``CAST(cell AS STRING)`` (None for a NULL cell), ``type_name``
+    ``value`` is ``CAST(cell AS STRING)`` (None for a NULL cell), ``number`` a
+    numeric cell as DOUBLE, ``type_name``
     the cell's SQL type, ``has_row`` whether the query returned a row, and
     ``matches`` whether the expected text parses to the cell's value (only for
     floating-point and timestamp cells). ``error`` is set when the rule failed.
     """
 
     value: str | None = None
+    number: float | None = None
     type_name: str | None = None
     data_type: T.DataType | None = None
     has_row: bool = False
@@ -138,7 +143,7 @@ class Binding:
             df.createOrReplaceTempView(view)
             self.views.append(view)
             ctes.append(f"{quote_identifier(name)} AS (SELECT * FROM {view})")
-        self.prefix = ("WITH " + ",\n".join(ctes) + "\n") if ctes else ""
+        self.prefix = "WITH " + "".join(f"{cte},\n" for cte in ctes)
         return self
 
     def __exit__(self, *exc: object) -> None:
@@ -146,7 +151,13 @@ class Binding:
             self.spark.catalog.dropTempView(view)
 
     def query(self, statement: str) -> DataFrame:
-        return self.spark.sql(f"{self.prefix}SELECT * FROM (\n{statement}\n)")
+        name = f"rule_{uuid.uuid4().hex[:12]}"
+        return self.spark.sql(f"{self.prefix}{name} AS (\n{statement}\n) SELECT * FROM {name}")
+
+    def shared_scan(self, statement: str) -> str | None:
+        """The table that a plain aggregate reads; None for any other rule."""
+        named = [name for name in self.schema.tables if re.search(rf"\b{re.escape(name)}\b", statement, re.IGNORECASE)]
+        return named[0] if len(named) == 1 and not OWN_SCAN.search(statement) else None
 
 
 def _probe_column(df: DataFrame, expected: str | None) -> tuple[Column, T.DataType]:
@@ -158,7 +169,11 @@ def _probe_column(df: DataFrame, expected: str | None) -> tuple[Column, T.DataTy
         parsed = F.lit(expected).try_cast(dtype)
         matches = F.coalesce(parsed.isNotNull() & (parsed == cell), F.lit(False))
     probe = renamed.limit(1).select(
-        F.struct(cell.cast("string").alias("v"), matches.alias("m")).alias("p")
+        F.struct(
+            cell.cast("string").alias("v"),
+            matches.alias("m"),
+            (cell if isinstance(dtype, T.NumericType) else F.lit(None)).cast("double").alias("d"),
+        ).alias("p")
     )
     return probe.scalar(), dtype
 
@@ -191,6 +206,7 @@ def _run_batch(
         else:
             out[i] = Cell(
                 value=cell["v"],
+                number=cell["d"],
                 type_name=dtype.simpleString(),
                 data_type=dtype,
                 has_row=True,
@@ -202,7 +218,6 @@ def evaluate(
     spark: SparkSession,
     schema: TableSet,
     probes: Sequence[Probe],
-    batch_size: int = DEFAULT_BATCH,
 ) -> list[Cell]:
     """Run each probe's rule against ``schema``; one Cell per probe, in order.
 
@@ -225,29 +240,22 @@ def evaluate(
             try:
                 df = binding.query(statement)
                 column, dtype = _probe_column(df, expected)
-                return i, (column, dtype, tuple(sorted(df.inputFiles())))
+                return i, (column, dtype, binding.shared_scan(statement))
             except Exception as exc:  # parse and analysis errors belong to one rule
                 return i, Cell(error=error_text(exc))
 
         # Rules are parsed and analysed on the driver, several at a time.
         with ThreadPoolExecutor(max_workers=ANALYSIS_THREADS) as pool:
             analysed = list(pool.map(analyse, distinct.items()))
-        # Rules are batched by the files they read: compatible aggregates over
-        # one table can share its scan only within a batch, and a rule that
-        # fails at run time makes only its own table's batch run again. The
-        # batches run side by side.
-        groups: dict[tuple[str, ...], list[tuple[int, Column, T.DataType]]] = {}
+        # Plain aggregates over one table share a job and so its scan; every
+        # other rule has a job of its own, and its failure repeats no other.
+        groups: dict[str | int, list[tuple[int, Column, T.DataType]]] = {}
         for i, outcome in analysed:
             if isinstance(outcome, Cell):
                 results[i] = outcome
             else:
-                column, dtype, files = outcome
-                groups.setdefault(files, []).append((i, column, dtype))
-        batches = [
-            group[start : start + batch_size]
-            for group in groups.values()
-            for start in range(0, len(group), batch_size)
-        ]
+                column, dtype, table = outcome
+                groups.setdefault(i if table is None else table, []).append((i, column, dtype))
         with ThreadPoolExecutor(max_workers=BATCH_THREADS) as pool:
-            list(pool.map(lambda batch: _run_batch(spark, batch, results), batches))
+            list(pool.map(lambda batch: _run_batch(spark, batch, results), groups.values()))
     return [results[distinct[k]] for k in keys]

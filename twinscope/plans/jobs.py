@@ -27,6 +27,8 @@ from twinscope.sources.tableset import TableSet
 ROW_COUNT_MIN_ROWS = 1000
 KPI_TOLERANCE = 1e-6
 LINE_KEY = ("order_id", "line_no")
+RUN_CATEGORY = "ORDER_LINES"
+RUN_ABBREVIATIONS = ("ORD_ID_NOT_NULL", "ORPHAN_LINES", "DROP_ATTEMPT", "TOP_STATUS")
 SELECTED_CATEGORY = "ORDER_LINES"
 SELECTED_ABBREVIATIONS = ("ORD_ID_NOT_NULL", "ORPHAN_LINES", "DROP_ATTEMPT", "TOP_STATUS")
 
@@ -172,6 +174,13 @@ def test_case_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def selected_test_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run only the chosen tests of the order lines on the source schema, and write their report."""
+    source = layout.source_schema(spark, folder)
+    chosen = assertions.select_test_cases(source.table(layout.TEST_CASES), RUN_CATEGORY, RUN_ABBREVIATIONS)
+    return workflows.test_workflow(spark, source, chosen, report_folder=_reports(spark))
+
+
 def test_case_run_clone(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored SQL test on the clone schema."""
     source = layout.source_schema(spark, folder)

@@ -2,74 +2,43 @@
 
 A KPI is arbitrary SQL, so it cannot be maintained incrementally in general.
 Each micro-batch of the fact table is landed exactly once (see ``landing``), and
-every ``refresh_every`` batches the KPIs are evaluated against everything
-landed so far plus the schema's static tables. Each evaluation is written as
-a snapshot under its batch id; the current values are the latest snapshot.
-The KPIs of one evaluation share scans as in a batch run.
+the KPIs are evaluated when their values are asked for, over everything landed
+so far plus the schema's static tables: the cost doesn't grow with the number of
+batches, and the values are those of a batch run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from twinscope.operators import kpis
 from twinscope.sources.tableset import TableSet
-from twinscope.streaming.landing import OnceWriter, landed, read_batches
-
+from twinscope.streaming.landing import OnceWriter, landed
 
 
 def start_kpi_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    table: str,
-    static: TableSet,
-    kpi_table: DataFrame,
-    folder: str,
-    checkpoint_folder: str,
-    refresh_every: int = 1,
-    available_now: bool = True,
+    stream: DataFrame, folder: str, checkpoint_folder: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Land ``stream`` as ``table`` and re-evaluate the KPIs as batches arrive."""
-    base = folder.rstrip("/")
-    schema = stream.schema
-    definitions = kpi_table.cache()
-
-    land = OnceWriter(f"{base}/landed")
-    snapshot = OnceWriter(f"{base}/values")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        land(batch, batch_id)
-        if batch_id % refresh_every:
-            return
-        tables = dict(static.without([table]).tables)
-        tables[table] = landed(spark, f"{base}/landed", schema)
-        snapshot(kpis.kpi_values(spark, TableSet(static.name, tables), definitions), batch_id)
-
-    writer = (
-        stream.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(on_batch)
+    """Land the fact table's ``stream`` below ``folder`` as its batches arrive."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(
+        OnceWriter(f"{folder.rstrip('/')}/landed")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def refresh(
-    spark: SparkSession, stream_schema: T.StructType, table: str, static: TableSet,
-    kpi_table: DataFrame, folder: str,
+def current_values(
+    spark: SparkSession,
+    stream_schema: T.StructType,
+    table: str,
+    static: TableSet,
+    kpi_table: DataFrame,
+    folder: str,
 ) -> DataFrame:
-    """Evaluate the KPIs now against everything landed so far."""
+    """The KPIs over all that has landed as ``table``: kpi_id, kpi_name, value, value_type, error."""
     tables = dict(static.without([table]).tables)
     tables[table] = landed(spark, f"{folder.rstrip('/')}/landed", stream_schema)
     return kpis.kpi_values(spark, TableSet(static.name, tables), kpi_table)
-
-
-def current_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest KPI snapshot: kpi_id, kpi_name, value, value_type, error."""
-    snapshots = read_batches(spark, f"{folder.rstrip('/')}/values", kpis.VALUES_SCHEMA)
-    latest = snapshots.agg(F.max("batch_id").alias("_latest"))
-    return snapshots.join(latest, snapshots.batch_id == latest._latest).select(
-        *[f.name for f in kpis.VALUES_SCHEMA.fields]
-    )

@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twinscope.functions.joins import checked_small
-
 COMMITS = "_commits"
 COMMIT_SCHEMA = "batch_id bigint, attempt string"
 
@@ -54,28 +52,22 @@ def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
 class OnceWriter:
     """A ``foreachBatch`` writer of one query's outputs into ``folder``, exactly once.
 
-    The committed batch ids are read once, at the query's first micro-batch
-    (only a batch in flight when the query stopped can be replayed), and then
-    kept up to date in memory, so each micro-batch costs one write and one
-    commit record.
+    Only the batch that was in flight when the query stopped can be replayed, so
+    the commit log is looked up for the first micro-batch alone; each later one
+    costs one write and one commit record.
     """
 
     def __init__(self, folder: str) -> None:
         self.base = folder.rstrip("/")
-        self._done: set[int] | None = None
+        self._last: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self._done is None:
-            commits = _commits(batch.sparkSession, self.base)
-            self._done = (
-                {r["batch_id"] for r in commits.select("batch_id").distinct().collect()}
-                if commits is not None
-                else set()
-            )
-        if batch_id in self._done:
+        first = self._last is None
+        if batch_id == self._last or first and committed(batch.sparkSession, self.base, batch_id):
+            self._last = batch_id
             return
         _write_attempt(batch, self.base, batch_id)
-        self._done.add(batch_id)
+        self._last = batch_id
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -93,7 +85,7 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], with_keys).drop("attempt")
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     data = spark.read.schema(with_keys).parquet(base)
-    return data.join(checked_small(chosen, cache=False), ["batch_id", "attempt"]).select(
+    return data.join(chosen, ["batch_id", "attempt"]).select(
         *schema.fieldNames(), "batch_id"
     )
 
