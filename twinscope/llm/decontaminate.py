@@ -158,6 +158,7 @@ class LeakFinder:
         self.space = np.asfortranarray(directions * weights[:, None])
         self.pieces: list[Piece] = []
         vectors = []
+        terms = []
         for number, text, answer in items:
             hashes, _ = next(_terms(pa.array([text or ""])))
             known = next(_terms(pa.array([answer])))[0] if answer else hashes[-(len(hashes) // 3) :]
@@ -168,10 +169,13 @@ class LeakFinder:
                 window = next(size for size in WINDOWS if size >= len(part))
                 self.pieces.append(Piece(number, len(part), window, _places(part), _places(known), max(1, len(known))))
                 term = (part % np.uint64(TERMS)).astype(np.int64)
+                terms.append(np.pad(term, (0, WINDOWS[-1] - len(part)), constant_values=TERMS))
                 vector = self.space[term].sum(axis=0)
                 vectors.append(vector / max(float(np.sqrt((weights[term] ** 2).sum())), 1e-9))
+        self.terms = np.array(terms, np.int64).reshape(-1, WINDOWS[-1])
         self.vectors = np.array(vectors, np.float32).reshape(-1, directions.shape[1])
         self.of_window = {size: np.flatnonzero([p.window == size for p in self.pieces]) for size in WINDOWS}
+        self.sizes = np.array([p.size for p in self.pieces])
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """The leaks in each text, each item once, in the order of their numbers."""
@@ -205,15 +209,23 @@ class LeakFinder:
                 a, b = begin[at : at + 4096], end[at : at + 4096]
                 length = np.sqrt(norms[b] - norms[a]).astype(np.float32)
                 cosines = self.vectors[pieces] @ (np.take(sums, b, axis=1) - np.take(sums, a, axis=1)) / np.maximum(length, 1e-9)
-                for piece, window in zip(*np.nonzero(cosines >= NEAR), strict=True):
-                    owner, margin = document[at + window], size // 2
-                    yield (
-                        int(owner),
-                        int(pieces[piece]),
-                        float(cosines[piece, window]),
-                        int(max(a[window] - margin, ends[owner] - counts[owner])),
-                        int(min(b[window] + margin, ends[owner])),
-                    )
+                near, window = np.nonzero(cosines >= NEAR)
+                cosine = cosines[near, window]
+                chosen, window = np.unique(window, return_inverse=True)
+                owner = document[at + chosen]
+                low = np.maximum(a[chosen] - size // 2, ends[owner] - counts[owner])
+                high = np.minimum(b[chosen] + size // 2, ends[owner])
+                # how many words of a piece are around a window bounds their common subsequence
+                around = np.zeros((len(chosen), TERMS + 1), bool)
+                place = np.minimum(low[:, None] + np.arange(2 * size), high[:, None] - 1)
+                around[np.arange(len(chosen))[:, None], term[place]] = True
+                for some in range(0, len(near), 1 << 16):
+                    part = slice(some, some + (1 << 16))
+                    piece, here = pieces[near[part]], window[part]
+                    enough = around[here[:, None], self.terms[piece]].sum(axis=1) / self.sizes[piece] >= REWORDED
+                    here = here[enough]
+                    found = (owner[here], piece[enough], cosine[part][enough], low[here], high[here])
+                    yield from zip(*(column.tolist() for column in found), strict=True)
 
     def _compare(self, found: dict[int, dict], piece: Piece, cosine: float, text: np.ndarray) -> None:
         if found.get(piece.item, {}).get("copied") == 1:
