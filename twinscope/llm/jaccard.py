@@ -32,7 +32,7 @@ from twinscope.session import shared_folder
 WORDS, PERCENT = 5, 75
 
 #: Shingles that one task of the exchange compares.
-EXCHANGE = 4_000_000
+EXCHANGE = 2_000_000
 
 #: Nodes of a family that one task reads as one side; larger families are compared tile by tile.
 TILE = 2048
