@@ -1,6 +1,5 @@
 """Column expressions shared by the checks.
 
 rows (whole-row grouping keys, null masks, order-free checksums), types
-(type families of declared type text), joins (broadcast only after a size
-check).
+(type families of declared type text).
 """
