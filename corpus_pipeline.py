@@ -8,7 +8,6 @@ than the stage that is running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinscope.llm.decontaminate import find_leaks
 from twinscope.llm.jaccard import link_documents
@@ -16,25 +15,31 @@ from twinscope.llm.language import identify_language, learn_languages
 from twinscope.llm.packing import pack_documents
 from twinscope.session import fresh_folder
 
+#: A document's columns as one, so that none of them clashes with what a stage adds.
+WHOLE = "struct(*) AS document"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language the labelled ones have, or have no letters at all."""
-    judged = identify_language(docs.withColumn("_text", F.col("text")), learn_languages(docs), "_text")
-    rejected = F.col("rejected")
-    own = [name for name in docs.columns if name not in ("lang_pred", "score", "rejected")]
-    return judged.where(~rejected).select(*own)
+    judged = identify_language(docs.selectExpr(WHOLE), learn_languages(docs), "document.text")
+    return judged.where("not rejected").select("document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest key of each group of near duplicates; repeated rows stay once."""
-    surplus = link_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep the document with the smallest key of each group of near duplicates; repeated rows stay once.
+
+    Documents that share a key, or have none, are told apart by their texts.
+    """
+    row = "xxhash64(doc_id, text) AS row"
+    keyed = docs.selectExpr("doc_id", "text", row).selectExpr("struct(doc_id IS NULL AS unnamed, doc_id, row) AS key", "text")
+    surplus = link_documents(keyed, "key").where("doc_id <> component_id").select("doc_id.row").distinct()
+    return docs.selectExpr(WHOLE, row).join(surplus, "row", "left_anti").dropDuplicates(["row"]).select("document.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return find_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    return find_leaks(docs.selectExpr(WHOLE), benchmark, "document.text").where("size(leaks) = 0").select("document.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

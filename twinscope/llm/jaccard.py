@@ -68,9 +68,8 @@ def shingle_digests(documents: DataFrame, key: str, text: str, words: int) -> Da
                 [batch.column(0), pa.array(size), pa.array(node, mask=size == 0)], ["key", "n_shingles", "node"]
             )
 
-    return documents.select(F.col(key).cast("long").alias("key"), F.col(text)).mapInArrow(
-        digests, "key long, n_shingles long, node long"
-    )
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows.mapInArrow(digests, f"key {rows.schema['key'].dataType.simpleString()}, n_shingles long, node long")
 
 
 def _pack(nodes: np.ndarray, sizes: np.ndarray, counts: np.ndarray, shingles: np.ndarray) -> list[bytes]:
@@ -352,7 +351,7 @@ def link_documents(
 
     Texts link when ``100 * |A and B| >= percent * |A or B|`` for their sets of
     ``words``-word shingles, and ``component_id`` is the smallest key that links
-    lead to. A shorter text has its whole word sequence as its one shingle; a
+    lead to. Keys can be of any type that has an order. A shorter text has its whole word sequence as its one shingle; a
     null text, or one without words, has none and links with nothing. Repeated
     rows link like any equal texts, a row with a null key links by its text but
     names no component, other columns are not read, and an empty table gives an
