@@ -191,3 +191,21 @@ def test_validate_deployment_writes_every_report(spark, tmp_path):
     assert result.reports["kpi_results"].first().status == "Mismatch"
     back = export.read_report(spark, result.paths["clone_quality"]).collect()
     assert sorted(r.check_name for r in back) == ["Duplicates", "Row Count"]
+
+
+def test_a_named_catalog_equals_the_current_one(spark, tmp_path):
+    from twinscope.sources.catalog import catalog_snapshot
+
+    source, target = TableSet("src", odd_tables(spark)), name("2024")
+    first = mirror.mirror_schema(spark, source, target, location=str(tmp_path / "t"), catalog="spark_catalog").collect()
+    again = mirror.mirror_schema(spark, source, target, overwrite=True).collect()
+    assert first == again and {r.status for r in first} == {"Success"}
+    plain = TableSet.from_namespace(spark, target)
+    named = TableSet.from_namespace(spark, target, catalog="spark_catalog")
+    assert plain.namespace == named.namespace
+    assert {t: df.count() for t, df in plain.tables.items()} == {t: df.count() for t, df in named.tables.items()}
+    with pytest.raises(mirror.MirrorRefused):
+        mirror.mirror_schema(spark, named, target, overwrite=True)
+    for relation, same in zip(catalog_snapshot(spark), catalog_snapshot(spark, catalog="spark_catalog"), strict=True):
+        mine = relation.where(f"table_schema = '{target}'").collect()
+        assert mine and mine == same.where(f"table_schema = '{target}'").collect()

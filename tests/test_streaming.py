@@ -28,7 +28,9 @@ def test_quality_stream_survives_restart(spark, tmp_path):
     inbox, progress, ckpt = (str(tmp_path / n) for n in ("in", "progress", "ckpt"))
     for rows in (FIRST, SECOND):
         arrive(spark, rows, inbox)
-        quality_stream.start_quality_stream(stream(spark, inbox), progress, ckpt).awaitTermination()
+        query = quality_stream.start_quality_stream(stream(spark, inbox), progress, ckpt)
+        query.awaitTermination()
+        assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
     checks = quality_stream.current_checks(spark, progress, spark.createDataFrame([], SCHEMA).schema, "t")
     got = {r.check_name: r.actual for r in checks.collect()}
     batch = spark.createDataFrame(FIRST + SECOND, SCHEMA)

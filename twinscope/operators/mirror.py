@@ -1,5 +1,5 @@
 """Mirroring a schema: copy every table, with its schema and data, into a
-target namespace of the session catalog, then verify the copy.
+target namespace of a catalog, then verify the copy.
 
 The copy is a distributed write per table (``saveAsTable``), never a pass
 through the driver. Column types (``varchar(n)`` included), comments,
@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from twinscope.functions.rows import checksum_aggregates
 from twinscope.operators.reconcile import column_signature
-from twinscope.sources.tableset import TableSet, quote_identifier, sql_string
+from twinscope.sources.tableset import TableSet, namespace_path, quote_identifier, sql_string
 
 STAGING_PREFIX = "_twinscope_staging_"
 CLONE_SUFFIX = "_CLONE"
@@ -69,7 +69,8 @@ FINGERPRINT_PROPERTY = "twinscope.mirror.fingerprint"
 
 
 def _qualified(namespace: str, table: str) -> str:
-    return f"{quote_identifier(namespace)}.{quote_identifier(table)}"
+    """A table's name below a quoted namespace path."""
+    return f"{namespace}.{quote_identifier(table)}"
 
 
 def _norm_path(path: str) -> str:
@@ -87,7 +88,7 @@ def _overlaps(a: str, b: str) -> bool:
 
 
 def _namespace_location(spark: SparkSession, namespace: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE NAMESPACE {quote_identifier(namespace)}").collect()
+    rows = spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect()
     for r in rows:
         if r["info_name"] == "Location":
             return r["info_value"]
@@ -102,20 +103,24 @@ def _fingerprint(df: DataFrame) -> Fingerprint:
 def _check_guards(
     spark: SparkSession,
     source: TableSet,
+    name: str,
     target: str,
     overwrite: bool,
     resume: bool,
     location: str | None,
 ) -> bool:
-    """Refuse unsafe mirrors; True when the target namespace already exists."""
+    """Refuse unsafe mirrors; True when the target namespace already exists.
+
+    ``name`` is the target's own name, ``target`` its quoted path.
+    """
     if source.namespace is not None and not spark.catalog.databaseExists(source.namespace):
-        raise MirrorRefused(f"source namespace {source.namespace!r} does not exist")
+        raise MirrorRefused(f"source namespace {source.namespace} does not exist")
     if not source.tables:
         raise MirrorRefused(f"source {source.name!r} holds no table")
     if source.namespace is not None and source.namespace.lower() == target.lower():
-        raise MirrorRefused(f"target {target!r} is the source itself")
-    if source.location is None and source.name.lower() == target.lower():
-        raise MirrorRefused(f"target {target!r} has the source's own name")
+        raise MirrorRefused(f"target {target} is the source itself")
+    if source.namespace is None and source.location is None and source.name.lower() == name.lower():
+        raise MirrorRefused(f"target {target} has the source's own name")
     exists = spark.catalog.databaseExists(target)
     target_location = location
     if exists:
@@ -130,7 +135,7 @@ def _check_guards(
         if source_location is not None and _overlaps(source_location, target_location):
             raise MirrorRefused("target location overlaps the source namespace's location")
     if exists and not (overwrite or resume):
-        raise MirrorRefused(f"target {target!r} exists; pass overwrite=True to replace it")
+        raise MirrorRefused(f"target {target} exists; pass overwrite=True to replace it")
     return exists
 
 
@@ -167,7 +172,7 @@ def _table_comment(spark: SparkSession, source: TableSet, table: str) -> str | N
 
 
 def _copy_table(
-    spark: SparkSession, source: TableSet, table: str, target: str, fmt: str
+    spark: SparkSession, source: TableSet, table: str, name: str, target: str, fmt: str
 ) -> tuple[int, int, str]:
     df = source.tables[table]
     staging = _qualified(target, STAGING_PREFIX + table)
@@ -197,7 +202,8 @@ def _copy_table(
     if comment:
         spark.sql(f"COMMENT ON TABLE {staging} IS {sql_string(comment)}")
     _drop(spark, target, table)
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {final}")
+    # the new name is looked up in the table's own catalog
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {_qualified(quote_identifier(name), table)}")
     if partitions:
         # A renamed partitioned table keeps its partitions' old locations in
         # the catalog until they are found again under its new folder.
@@ -241,20 +247,23 @@ def mirror_schema(
     location: str | None = None,
     fmt: str = "parquet",
     parallel_tables: int = 8,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Copy every table of ``source`` into the namespace ``target``.
 
-    ``target`` defaults to the source's name plus ``_CLONE``; ``location`` is
+    ``target`` defaults to the source's name plus ``_CLONE`` and lies in
+    ``catalog``, by default the current one; ``location`` is
     the folder for a namespace that does not exist yet (default: the catalog's
     warehouse). Returns one row per source table: ``table_name``,
     ``source_rows``, ``copied_rows`` and ``status`` ('Success' when the target
     table holds the same columns and the same rows as a multiset).
     """
-    target = target or f"{source.name}{CLONE_SUFFIX}"
-    exists = _check_guards(spark, source, target, overwrite, resume, location)
+    name = target or f"{source.name}{CLONE_SUFFIX}"
+    target = namespace_path(spark, name, catalog)
+    exists = _check_guards(spark, source, name, target, overwrite, resume, location)
     if not exists:
         where = f" LOCATION {sql_string(location)}" if location else ""
-        spark.sql(f"CREATE NAMESPACE {quote_identifier(target)}{where}")
+        spark.sql(f"CREATE NAMESPACE {target}{where}")
     wanted = {t.upper() for t in source.names()}
     for t in spark.catalog.listTables(target):
         if t.isTemporary:
@@ -266,7 +275,7 @@ def mirror_schema(
         done = _complete_in_target(spark, source, table, target) if resume else None
         if done is not None:
             return (table, done[0], done[1], SUCCESS)
-        return (table, *_copy_table(spark, source, table, target, fmt))
+        return (table, *_copy_table(spark, source, table, name, target, fmt))
 
     # Tables are copied side by side: each copy is its own Spark job, and
     # concurrent jobs keep the cluster busy while one table finishes.
@@ -279,8 +288,8 @@ def mirror_schema(
             _drop(spark, target, t.name)
     present = {t.name.upper() for t in spark.catalog.listTables(target) if not t.isTemporary}
     checked = [
-        (name, src_rows, copied, status if name.upper() in present else PARTIAL)
-        for name, src_rows, copied, status in rows
+        (table, src_rows, copied, status if table.upper() in present else PARTIAL)
+        for table, src_rows, copied, status in rows
     ]
     if present != wanted:
         checked = [(n, s, c, PARTIAL) for n, s, c, _ in checked]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinscope.functions.types import declared_type
-from twinscope.sources.tableset import quote_identifier
+from twinscope.sources.tableset import namespace_path, quote_identifier
 
 TABLES_SCHEMA = (
     "table_catalog string, table_schema string, table_name string, table_type string, "
@@ -31,10 +31,12 @@ COLUMNS_SCHEMA = (
 )
 
 
-def _row_counts(spark: SparkSession, names: list[tuple[str, str]]) -> dict[tuple[str, str], int]:
+def _row_counts(
+    spark: SparkSession, names: list[tuple[str, str]], catalog: str
+) -> dict[tuple[str, str], int]:
     """Row counts of the given tables, answered by one Spark job."""
     frames = [
-        spark.table(f"{quote_identifier(ns)}.{quote_identifier(t)}")
+        spark.table(f"{namespace_path(spark, ns, catalog)}.{quote_identifier(t)}")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit(ns).alias("ns"), F.lit(t).alias("t"), "n")
         for ns, t in names
@@ -48,27 +50,35 @@ def _row_counts(spark: SparkSession, names: list[tuple[str, str]]) -> dict[tuple
 
 
 def catalog_snapshot(
-    spark: SparkSession, namespaces: Iterable[str] | None = None, count_rows: bool = False
+    spark: SparkSession,
+    namespaces: Iterable[str] | None = None,
+    count_rows: bool = False,
+    catalog: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(catalog_tables, catalog_columns) of the given namespaces (default: all)
-    of the current catalog. Temporary views are not part of any namespace.
+    of one catalog (default: the current one). Temporary views are not part of
+    any namespace.
 
     With ``count_rows`` the base tables' row counts are filled in (one job
     over all of them; Parquet answers counts from its footers). Views keep a
     NULL count, as in a warehouse catalog.
     """
-    catalog = spark.catalog.currentCatalog()
-    names = list(namespaces) if namespaces is not None else [
-        d.name for d in spark.catalog.listDatabases()
-    ]
+    catalog = catalog or spark.catalog.currentCatalog()
+    if namespaces is None:
+        shown = spark.sql(f"SHOW NAMESPACES IN {quote_identifier(catalog)}").collect()
+        # names that need quotes come back quoted
+        namespaces = [
+            n[1:-1].replace("``", "`") if n.startswith("`") else n for n in (row["namespace"] for row in shown)
+        ]
     tables, columns = [], []
-    for namespace in names:
-        for t in spark.catalog.listTables(namespace):
+    for namespace in namespaces:
+        path = namespace_path(spark, namespace, catalog)
+        for t in spark.catalog.listTables(path):
             if t.isTemporary:
                 continue
             kind = "VIEW" if (t.tableType or "").upper() == "VIEW" else "BASE TABLE"
             tables.append((catalog, namespace, t.name, kind, None, None, None, None, t.description))
-            schema = spark.table(f"{quote_identifier(namespace)}.{quote_identifier(t.name)}").schema
+            schema = spark.table(f"{path}.{quote_identifier(t.name)}").schema
             for position, field in enumerate(schema.fields, 1):
                 columns.append(
                     (
@@ -84,7 +94,7 @@ def catalog_snapshot(
                     )
                 )
     if count_rows:
-        counts = _row_counts(spark, [(t[1], t[2]) for t in tables if t[3] == "BASE TABLE"])
+        counts = _row_counts(spark, [(t[1], t[2]) for t in tables if t[3] == "BASE TABLE"], catalog)
         tables = [(*t[:4], counts.get((t[1], t[2])), *t[5:]) for t in tables]
     return (
         spark.createDataFrame(tables, TABLES_SCHEMA),

@@ -24,13 +24,18 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def namespace_path(spark: SparkSession, namespace: str, catalog: str | None = None) -> str:
+    """A namespace with its catalog (default: the current one), quoted for SQL and the catalog API."""
+    return f"{quote_identifier(catalog or spark.catalog.currentCatalog())}.{quote_identifier(namespace)}"
+
+
 @dataclass(frozen=True)
 class TableSet:
     """A named schema: table name -> DataFrame.
 
     ``location`` is the folder the tables were read from, when they were read
     from files; the mirror uses it to refuse a target that overlaps the source.
-    ``namespace`` is set when the tables come from a catalog namespace.
+    ``namespace`` is the quoted path of the catalog namespace the tables come from, if any.
     """
 
     name: str
@@ -104,13 +109,17 @@ class TableSet:
         return cls(name, tables, location=base)
 
     @classmethod
-    def from_namespace(cls, spark: SparkSession, namespace: str) -> TableSet:
-        """All tables and views of a catalog namespace (temporary views excluded)."""
-        if not spark.catalog.databaseExists(namespace):
-            raise ValueError(f"namespace {namespace!r} does not exist")
+    def from_namespace(cls, spark: SparkSession, namespace: str, catalog: str | None = None) -> TableSet:
+        """All tables and views of a catalog namespace (temporary views excluded).
+
+        ``catalog`` defaults to the current one.
+        """
+        path = namespace_path(spark, namespace, catalog)
+        if not spark.catalog.databaseExists(path):
+            raise ValueError(f"namespace {path} does not exist")
         tables = {
-            t.name: spark.table(f"{quote_identifier(namespace)}.{quote_identifier(t.name)}")
-            for t in spark.catalog.listTables(namespace)
+            t.name: spark.table(f"{path}.{quote_identifier(t.name)}")
+            for t in spark.catalog.listTables(path)
             if not t.isTemporary
         }
-        return cls(namespace, tables, namespace=namespace)
+        return cls(namespace, tables, namespace=path)

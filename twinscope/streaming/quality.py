@@ -10,7 +10,8 @@ it touched with its copies so far.
 per batch id (see ``landing``): the running row count, and the touched rows
 that now have two or more copies. The current
 duplicate check counts the distinct rows among those; rows seen once never
-leave the state store. Everything runs in the JVM, and the query's checkpoint
+leave the state store. The state is as large as the table's distinct rows, so
+it is kept on disk (RocksDB), not in executor memory. Everything runs in the JVM, and the query's checkpoint
 (offsets and state) makes the result exactly-once across restarts.
 """
 
@@ -23,10 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinscope.functions.rows import col, comparable
 from twinscope.operators.quality import _details, _duplicate_struct, _row_count_struct
+from twinscope.session import sql_conf
 from twinscope.streaming.landing import OnceWriter, read_batches
 
 ROW_GROUP, ALL_ROWS = "row", "all"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _state_key(field: T.StructField) -> Column:
     """A whole-row key whose stored form is equal exactly when the values are.
@@ -81,7 +86,9 @@ def start_quality_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # a query takes its settings when it starts; a restarted one keeps the store it began with
+    with sql_conf(stream.sparkSession, STATE_STORE, ROCKSDB):
+        return writer.start()
 
 
 def copy_counts_schema(spark: SparkSession, stream_schema: T.StructType) -> T.StructType:
