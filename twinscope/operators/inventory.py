@@ -1,24 +1,19 @@
 """Table and column inventories.
 
-Two kinds of input give the same inventories:
-
-* a snapshot of a warehouse's catalog (``catalog_tables``, ``catalog_columns``,
-  shaped like ``information_schema.tables`` and ``.columns``), which may list
-  a row twice when the collector ran twice;
-* table sets, whose inventories come from each DataFrame's schema.
+They come from a snapshot of a catalog (``catalog_tables``, ``catalog_columns``,
+shaped like ``information_schema.tables`` and ``.columns``), which may list a row
+twice when the collector ran twice. ``sources.catalog`` takes one of a live catalog.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from twinscope.functions.types import declared_type, type_family
+from twinscope.functions.types import type_family
 from twinscope.sources.layout import RULE_TABLES
-from twinscope.sources.tableset import TableSet
 
 TABLE_KEY = ["table_catalog", "table_schema", "table_name"]
 COLUMN_KEY = [*TABLE_KEY, "column_name"]
@@ -99,37 +94,3 @@ def catalog_row_count_check(
         .otherwise("Fail")
         .alias("status"),
     )
-
-
-TABLE_LIST_SCHEMA = T.StructType(
-    [T.StructField("schema_name", T.StringType()), T.StructField("table_name", T.StringType())]
-)
-COLUMN_LIST_SCHEMA = T.StructType(
-    [
-        T.StructField("schema_name", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("ordinal_position", T.IntegerType()),
-        T.StructField("data_type", T.StringType()),
-    ]
-)
-
-
-def tableset_tables(spark: SparkSession, *schemas: TableSet) -> DataFrame:
-    """One row per table of the given table sets (schema metadata only)."""
-    rows = [(s.name, t) for s in schemas for t in s.names()]
-    return spark.createDataFrame(rows, TABLE_LIST_SCHEMA)
-
-
-def tableset_columns(spark: SparkSession, *schemas: TableSet) -> DataFrame:
-    """One row per column of the given table sets, with position and declared type.
-
-    Built from each DataFrame's schema; no table data is read.
-    """
-    rows = [
-        (s.name, t, f.name, i + 1, declared_type(f))
-        for s in schemas
-        for t, df in s.tables.items()
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return spark.createDataFrame(rows, COLUMN_LIST_SCHEMA)

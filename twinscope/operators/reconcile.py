@@ -315,9 +315,6 @@ def column_signature(df: DataFrame) -> list[tuple[str, str]]:
     return [(f.name, declared_type(f)) for f in df.schema.fields]
 
 
-VERIFY_SCHEMA = "table_name string, source_rows bigint, clone_rows bigint, only_in_source bigint, only_in_clone bigint, status string"
-
-
 def _verify_table(name: str, s: DataFrame | None, c: DataFrame | None) -> DataFrame:
     if s is None or c is None:
         present = s if s is not None else c

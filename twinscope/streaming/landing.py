@@ -90,11 +90,6 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     )
 
 
-def land(batch: DataFrame, folder: str, batch_id: int) -> None:
-    """Land the rows of a micro-batch (exactly once)."""
-    write_batch_once(batch, folder, batch_id)
-
-
 def landed(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Everything landed so far, with the stream's own schema."""
     return read_batches(spark, folder, schema).drop("batch_id")
