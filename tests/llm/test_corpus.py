@@ -176,6 +176,18 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, documents, empty):
     assert not any(row.leaks for row in decontaminate.find_leaks(documents, benchmark.limit(0)).collect())
 
 
+def test_copies_of_a_large_benchmark_are_all_found(spark):
+    draw = random.Random(8)
+
+    def passage(length):
+        return " ".join(f"word{int(6000 * draw.random() ** 2)}" for _ in range(length))
+
+    items = [(i, passage(draw.randrange(12, 60))) for i in range(3000)]
+    rows = [(i, f"{passage(45)} {text} {passage(45)}", "") for i, text in items[::5]]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found.collect()} == {i: [i] for i, _, _ in rows}
+
+
 def test_archives_keep_each_payload_once(spark, tmp_path):
     long = "<p>" + "é" * 80 + "\r\n\r\nWARC/1.1\r\n</p>"
     pages = [(5, "http://a/\r\nX: y", long), (3, None, long), (9, "http://c/", long), (4, "http://d/", "short"), (6, "http://e/", "short"), (7, "http://f/", None)]

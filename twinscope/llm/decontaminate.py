@@ -1,8 +1,10 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 The benchmark's passages span a space of word use: a randomised SVD of their
-TF-IDF rows finds its main directions. Windows of every document are placed in
-that space, and those close to an item are compared with it word by word: a
+TF-IDF rows finds its main directions. Directions that many passages share are
+scaled down, so that common words do not hide what an item has of its own.
+Windows of every document are placed in that space, and those close to an item
+are compared with it word by word: a
 long common subsequence finds copies and light rewordings, and a weaker one
 counts where the item's answer is there too.
 """
@@ -20,13 +22,19 @@ from pyspark.sql import functions as F
 
 from twinscope.llm.text import groups, utf8, words
 
-#: Hashed words that TF-IDF rows have, and directions of the latent space.
-TERMS, RANK = 8192, 128
+#: Hashed words that TF-IDF rows have.
+TERMS = 8192
+
+#: Directions of the latent space: at least so many, and one for so many passages.
+RANK, PASSAGES_A_DIRECTION = 128, 8
 
 #: Words in a document's windows. An item is looked for with the smallest that holds it; longer items in pieces.
 WINDOWS = (16, 32, 64)
 
-#: Cosine from which a window is compared with an item.
+#: Windows begin at every quarter of their size, so their words are added up in units of this many.
+UNIT = WINDOWS[0] // 4
+
+#: Cosine, inside the latent space, from which a window is compared with an item.
 NEAR = 0.25
 
 #: Share of an item's words, in their order, that makes a leak alone, and with the answer.
@@ -38,8 +46,8 @@ ANSWERED = 0.5
 #: Items with fewer words are no evidence of a leak and are not looked for.
 LEAST_WORDS = 8
 
-#: Items that one function call holds; more are searched block by block.
-BLOCK = 20_000
+#: Passages that one latent space and one function call hold; more are searched block by block.
+BLOCK = 4096
 
 #: Parts of the directions' matrix that are added up apart.
 SLICES = 16
@@ -84,6 +92,8 @@ def latent_directions(passages: DataFrame, weights: np.ndarray, text: str = "tex
 
     Each round multiplies random directions by the rows and back; every task
     adds up its own rows' share, so only matrices of terms by directions move.
+    A direction is divided by its singular value where that is above 1, the
+    value of a passage that shares no word with others.
     """
     directions = np.random.default_rng(3).standard_normal((TERMS, rank)).astype(np.float32)
     height = TERMS // SLICES
@@ -113,7 +123,8 @@ def latent_directions(passages: DataFrame, weights: np.ndarray, text: str = "tex
         if found:
             slices = [np.frombuffer(row.part, np.float32) for row in sorted(found, key=lambda row: row.slice)]
             directions = np.concatenate(slices).reshape(TERMS, -1)
-    return np.linalg.qr(directions)[0].astype(np.float32)
+    squares, turned = np.linalg.eigh(now.T @ directions)
+    return (now @ turned / np.sqrt(np.maximum(squares, 1))).astype(np.float32)
 
 
 def common_subsequence(places: dict[int, int], text: list[int], least: int = 0) -> int:
@@ -154,8 +165,7 @@ class LeakFinder:
     """Finds a block of benchmark items in texts."""
 
     def __init__(self, items: list[tuple[int, str, str | None]], weights: np.ndarray, directions: np.ndarray):
-        self.weights = weights
-        self.space = np.asfortranarray(directions * weights[:, None])
+        self.space = np.pad(directions * weights[:, None], ((0, 1), (0, 0)))  # the last row stands for no word
         self.pieces: list[Piece] = []
         vectors = []
         terms = []
@@ -171,7 +181,7 @@ class LeakFinder:
                 term = (part % np.uint64(TERMS)).astype(np.int64)
                 terms.append(np.pad(term, (0, WINDOWS[-1] - len(part)), constant_values=TERMS))
                 vector = self.space[term].sum(axis=0)
-                vectors.append(vector / max(float(np.sqrt((weights[term] ** 2).sum())), 1e-9))
+                vectors.append(vector / max(float(np.linalg.norm(vector)), 1e-9))
         self.terms = np.array(terms, np.int64).reshape(-1, WINDOWS[-1])
         self.vectors = np.array(vectors, np.float32).reshape(-1, directions.shape[1])
         self.of_window = {size: np.flatnonzero([p.window == size for p in self.pieces]) for size in WINDOWS}
@@ -191,10 +201,14 @@ class LeakFinder:
     def _near(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
         """Windows near a piece: document, piece, cosine, and the words around the window."""
         term = (hashes % np.uint64(TERMS)).astype(np.int64)
-        sums = np.zeros((self.space.shape[1], len(term) + 1), np.float32)  # a direction's sums lie side by side
-        np.cumsum(np.take(self.space.T, term, axis=1), axis=1, out=sums[:, 1:])
-        norms = np.concatenate([[0], np.cumsum(self.weights[term].astype(np.float64) ** 2)])
-        ends = np.cumsum(counts)
+        units = -(-counts // UNIT)
+        ends, unit_ends = np.cumsum(counts), np.cumsum(units)
+        padded = np.full(int(unit_ends[-1]) * UNIT, TERMS)
+        padded[np.arange(len(term)) + np.repeat((unit_ends - units) * UNIT - (ends - counts), counts)] = term
+        sums = np.zeros((int(unit_ends[-1]) + 1, self.space.shape[1]), np.float32)
+        for k in range(UNIT):
+            sums[1:] += self.space[padded[k::UNIT]]
+        np.cumsum(sums, axis=0, out=sums)
         for size, pieces in self.of_window.items():
             if not len(pieces):
                 continue
@@ -202,13 +216,15 @@ class LeakFinder:
             made = np.maximum(0, -(-(counts - size) // step)) + (counts > 0)
             document = np.repeat(np.arange(len(counts)), made)
             number = np.arange(len(document)) - np.repeat(np.cumsum(made) - made, made)
-            first = ends[document] - counts[document]
-            begin = np.minimum(first + number * step, np.maximum(first, ends[document] - size))
+            begin = ends[document] - counts[document] + number * step
             end = np.minimum(begin + size, ends[document])
+            unit = unit_ends[document] - units[document] + number * (step // UNIT)
+            unit_end = np.minimum(unit + size // UNIT, unit_ends[document])
             for at in range(0, len(begin), 4096):
                 a, b = begin[at : at + 4096], end[at : at + 4096]
-                length = np.sqrt(norms[b] - norms[a]).astype(np.float32)
-                cosines = self.vectors[pieces] @ (np.take(sums, b, axis=1) - np.take(sums, a, axis=1)) / np.maximum(length, 1e-9)
+                placed = sums[unit_end[at : at + 4096]] - sums[unit[at : at + 4096]]
+                placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
+                cosines = self.vectors[pieces] @ placed.T
                 near, window = np.nonzero(cosines >= NEAR)
                 cosine = cosines[near, window]
                 chosen, window = np.unique(window, return_inverse=True)
@@ -244,6 +260,25 @@ class LeakFinder:
             }
 
 
+def _passages(text: str | None) -> list[str]:
+    """An item's text in parts that a window holds."""
+    found = (text or "").split()
+    return [" ".join(part) for part in np.array_split(np.array(found, object), -(-len(found) // WINDOWS[-1]))] if found else []
+
+
+def _blocks(items: list[tuple[int, str, str | None]]) -> Iterator[tuple[list[tuple[int, str, str | None]], list[str]]]:
+    """Items in blocks of about ``BLOCK`` passages, with these; items of one number stay together."""
+    block, passages = [], []
+    for row in items:
+        parts = _passages(row[1])
+        if block and len(passages) + len(parts) > BLOCK and row[0] != block[-1][0]:
+            yield block, passages
+            block, passages = [], []
+        block.append(row)
+        passages += parts
+    yield block, passages
+
+
 def _leaks_in(finder: Broadcast) -> Callable[[str], Column]:
     def leaks(texts: pa.Array) -> pa.Array:
         return pa.array(finder.value.find(texts), LEAKS)
@@ -268,11 +303,12 @@ def find_leaks(
     rows = benchmark.select(*columns).where(F.col(item).isNotNull()).collect()
     items = sorted((tuple(row) for row in rows), key=lambda row: (row[0], row[1] or ""))
     weights = term_weights(documents, text)
-    directions = latent_directions(benchmark, weights)
-    context = documents.sparkSession.sparkContext
+    spark = documents.sparkSession
     blocks = []
-    for first in range(0, max(1, len(items)), BLOCK):
-        sent = context.broadcast(LeakFinder(items[first : first + BLOCK], weights, directions))
+    for block, passages in _blocks(items):
+        rows = spark.createDataFrame([(passage,) for passage in passages], "text string")
+        directions = latent_directions(rows, weights, rank=max(RANK, len(passages) // PASSAGES_A_DIRECTION))
+        sent = spark.sparkContext.broadcast(LeakFinder(block, weights, directions))
         blocks.append(_leaks_in(sent)(text))
     found = blocks[0] if len(blocks) == 1 else F.concat(*blocks)
     return documents.withColumn("leaks", found)
