@@ -6,12 +6,14 @@ import fnmatch
 import hashlib
 import random
 import uuid
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from twinscope.llm import chat, decontaminate, fingerprints, jaccard, language, licenses, packing, sharding, url_filter, warc
+from twinscope.llm import chat, decontaminate, fingerprints, jaccard, jobs, language, licenses, packing, sharding, url_filter, warc
 
 WORDS = "river stone market winter garden letter silver bridge candle forest engine window harbour meadow".split()
 DOCUMENTS = "doc_id long, text string, leaks string"
@@ -84,6 +86,17 @@ def test_shards_are_exact_and_uniform(spark):
     assert sharding.shuffle_into_shards(rows.limit(0)).count() == 0
 
 
+def test_shard_report_describes_the_texts_that_arrive(spark, sf0001, monkeypatch):
+    def losing(rows, shards):
+        return sharding.shuffle_into_shards(rows, shards).withColumn("text", F.lit("lost"))
+
+    texts = {row.doc_id: (row.text or "").encode() for row in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    got = jobs.shard_assignment(spark, sf0001).collect()
+    assert {row.doc_id: (row.size, row.text_crc32) for row in got} == {key: (len(text) + 1, zlib.crc32(text)) for key, text in texts.items()}
+    monkeypatch.setattr(jobs, "shuffle_into_shards", losing)
+    assert {(row.size, row.text_crc32) for row in jobs.shard_assignment(spark, sf0001).collect()} == {(5, zlib.crc32(b"lost"))}
+
+
 def test_packing_keeps_every_byte(documents, empty):
     rows = packing.pack_documents(documents, lengths=(64, 256, 1024)).collect()
     parts = []

@@ -57,15 +57,16 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Shuffle all documents into 16 shards whose row counts differ by one at most."""
+    """Shuffle all documents into 16 shards whose row counts differ by one at most.
+
+    ``size`` and ``text_crc32`` are those of the texts as they arrive in the shards.
+    """
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
     return shuffle_into_shards(documents, 16).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         F.col("slot").cast("long").alias("slot"),

@@ -65,8 +65,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, cell_r
     replaced. ``seed`` repeats a shuffle of equal partitions.
 
     A shard is ordered in cells of about ``cell_rows`` rows, so no task holds a
-    whole shard. The rows are checkpointed twice in the cluster's shared folder;
-    pass only the columns that have to move.
+    whole shard. The rows are checkpointed once in the cluster's shared folder,
+    and dealing them is repeatable from there; pass only the columns that have
+    to move.
     """
     shared_folder(rows.sparkSession)
     rows = rows.drop("shard", "slot").coalesce(MAX_PARTITIONS).checkpoint().withColumn("_part", F.spark_partition_id())
@@ -97,7 +98,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, cell_r
 
     cells = max(1, -(-total // (shards * cell_rows)))
     schema = T.StructType([*rows.drop("_part").schema, T.StructField("shard", T.IntegerType()), T.StructField("_key", T.LongType())])
-    moved = rows.mapInArrow(dealt, schema).withColumn("_cell", F.col("_key") % cells).checkpoint()
+    moved = rows.mapInArrow(dealt, schema).withColumn("_cell", F.col("_key") % cells)
     before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = moved.groupBy("shard", "_cell").count().select(
         "shard", "_cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
