@@ -73,6 +73,45 @@ def test_license_finds_and_suppression():
     assert licenses.scan(b"", rules, gate) == (0, [])
 
 
+CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. "
+)
+ADVERTISING = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the organization. "
+NEITHER = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+FREE = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+    '"Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, '
+    "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
+)
+PURPOSE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+GNU = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+
+
+@pytest.mark.parametrize(("text", "label"), [
+    (FREE + ", subject to the following conditions:", "mit"), (FREE + '. THE SOFTWARE IS PROVIDED "AS IS"', "mit-0"),
+    (CONDITIONS + AS_IS, "bsd-2-clause"), (CONDITIONS + "3. " + NEITHER + AS_IS, "bsd-3-clause"), (CONDITIONS + ADVERTISING + "4. " + NEITHER + AS_IS, "bsd-4-clause"),
+    (PURPOSE + ", provided that the above copyright notice and this permission notice appear in all copies.", "isc"), (PURPOSE + '. THE SOFTWARE IS PROVIDED "AS IS"', "0bsd"),
+    (GNU.format("", "2"), "gpl-2.0"), (GNU.format("", "3"), "gpl-3.0"), (GNU.format("Lesser ", "2.1"), "lgpl-2.1"), (GNU.format("Lesser ", "3"), "lgpl-3.0"),
+    (GNU.format("Affero ", "3"), "agpl-3.0"), ("subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software, associated documentation and/or data", "upl-1.0"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation", "bsl-1.0"),
+    ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable", "zlib"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("under a BSD License", "bsd"), ("GNU Lesser General Public License", "lgpl"), ("the LGPL", "lgpl"), ("Mozilla Public License", "mpl"), ("Eclipse Public License", "epl"),
+    ("GPLv3", "gpl-3.0"), ("GPL v2", "gpl-2.0"), ("GPL-2.0", "gpl-2.0"), ("the GPL", "gpl"), ("LGPLv2.1", "lgpl-2.1"), ("LGPL 3", "lgpl-3.0"), ("AGPLv3", "agpl-3.0"),
+    ("MPL 1.1", "mpl-1.1"), ("MPL 2.0", "mpl-2.0"), ("EPL-1.0", "epl-1.0"), ("EPL 2.0", "epl-2.0"), ("Apache 2.0", "apache-2.0"),
+])
+def test_license_headers_and_short_names(text, label):
+    rules = licenses.signatures()
+    gate = frozenset().union(*(rule.keywords for rule in rules))
+    found = licenses.scan(f"Copyright. {text} More.".encode(), rules, gate)[1]
+    assert {find["label"] for find in found if find["kept"] and find["form"] != "phrase"} == {label}
+
+
 def test_shards_are_exact_and_uniform(spark):
     rows = spark.range(1003, numPartitions=5).withColumnRenamed("id", "shard_key")
     got = sharding.shuffle_into_shards(rows, 4, seed=3, cell_rows=50).collect()

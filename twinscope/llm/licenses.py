@@ -27,6 +27,9 @@ PHRASES = {
     "mit license": "mit",
 }
 
+#: What the standard headers of the GNU licenses put between name and version.
+_PUBLISHED = r"(?: as published by the free software foundation)?(?: either)?"
+
 #: Label, then the title and the path of the license's page, both as regular expressions over words.
 LICENSES = (
     ("mit", r"mit license", r"opensource org licenses mit"),
@@ -39,10 +42,10 @@ LICENSES = (
     ("0bsd", r"zero clause bsd(?: license)?|bsd zero clause(?: license)?", r"opensource org licenses 0bsd"),
     ("isc", r"isc license", r"opensource org licenses isc"),
     ("zlib", r"zlib(?: libpng)? license", r"opensource org licenses zlib"),
-    ("gpl-2.0", r"gnu general public license(?: as published by the free software foundation)?(?: version| v)? 2(?: 0)?", r"gnu org licenses (?:old licenses )?gpl 2 0"),
-    ("gpl-3.0", r"gnu general public license(?: as published by the free software foundation)?(?: either)?(?: version| v)? 3(?: 0)?", r"gnu org licenses gpl 3 0"),
-    ("lgpl-2.1", r"gnu (?:lesser|library) general public license(?: version| v)? 2(?: [01])?", r"gnu org licenses (?:old licenses )?lgpl 2 1"),
-    ("lgpl-3.0", r"gnu lesser general public license(?: version| v)? 3(?: 0)?", r"gnu org licenses lgpl 3 0"),
+    ("gpl-2.0", rf"gnu general public license{_PUBLISHED}(?: version| v)? 2(?: 0)?", r"gnu org licenses (?:old licenses )?gpl 2 0"),
+    ("gpl-3.0", rf"gnu general public license{_PUBLISHED}(?: version| v)? 3(?: 0)?", r"gnu org licenses gpl 3 0"),
+    ("lgpl-2.1", rf"gnu (?:lesser|library) general public license{_PUBLISHED}(?: version| v)? 2(?: [01])?", r"gnu org licenses (?:old licenses )?lgpl 2 1"),
+    ("lgpl-3.0", rf"gnu lesser general public license{_PUBLISHED}(?: version| v)? 3(?: 0)?", r"gnu org licenses lgpl 3 0"),
     ("agpl-3.0", r"gnu affero general public license(?: version| v)?(?: 3)?(?: 0)?", r"gnu org licenses agpl 3 0"),
     ("gfdl-1.3", r"gnu free documentation license(?: version| v)?(?: 1 [123])?", r"gnu org licenses fdl 1 3"),
     ("mpl-1.1", r"mozilla public license(?: version| v)? 1 [01]", r"mozilla org mpl 1 1"),
@@ -86,6 +89,46 @@ LICENSES = (
     ("proprietary", r"all rights reserved", r"proprietary and confidential"),
 )
 
+#: Names without a version and short forms: label, words, and the keywords one of which every match has.
+NAMES = (
+    ("bsd", r"bsd(?: style)? licen[cs]e", "bsd"),
+    ("lgpl", r"(?:gnu )?(?:lesser|library) general public licen[cs]e|(?:gnu )?lgpl", "general lgpl"),
+    ("mpl", r"mozilla public licen[cs]e|mpl licen[cs]e", "mozilla mpl"),
+    ("epl", r"eclipse public licen[cs]e", "eclipse"),
+    ("gpl", r"(?:gnu )?gpl", "gpl"),
+    ("agpl-3.0", r"(?:gnu )?agpl(?: ?(?:v|version)? ?3(?: 0)?)?", "agpl agplv3 agpl3"),
+    ("gpl-2.0", r"(?:gnu )?gpl ?(?:v|version)? ?2(?: 0)?", "gpl gplv2 gpl2"),
+    ("gpl-3.0", r"(?:gnu )?gpl ?(?:v|version)? ?3(?: 0)?", "gpl gplv3 gpl3"),
+    ("lgpl-2.1", r"(?:gnu )?lgpl ?(?:v|version)? ?2(?: [01])?", "lgpl lgplv2 lgpl2"),
+    ("lgpl-3.0", r"(?:gnu )?lgpl ?(?:v|version)? ?3(?: 0)?", "lgpl lgplv3 lgpl3"),
+    ("mpl-1.1", r"mpl ?(?:v|version)? ?1 1", "mpl mplv1 mpl1"),
+    ("mpl-2.0", r"mpl ?(?:v|version)? ?2(?: 0)?", "mpl mplv2 mpl2"),
+    ("epl-1.0", r"epl ?(?:v|version)? ?1 0", "epl eplv1 epl1"),
+    ("epl-2.0", r"epl ?(?:v|version)? ?2 0", "epl eplv2 epl2"),
+    ("apache-2.0", r"apache ?(?:v|version)? ?2(?: 0)?", "apache apachev2 apache2"),
+)
+
+_FREE = r"permission is hereby granted free of charge to any person"
+_FORMS = r"redistribution and use in source and binary forms"
+_ENDORSE = r"endorse or promote products derived from this software"
+_ANY_PURPOSE = r"permission to use copy modify and(?: or)? distribute this software(?: and its documentation)? for any purpose with or without fee is hereby granted"
+
+#: Notices that state a license's terms without its name: label, words, keyword. Further conditions tell kin apart.
+NOTICES = (
+    ("mit", r"permission is hereby granted free of charge(?: to any person obtaining a copy(?: of this software and associated documentation files)?)?", "hereby"),
+    ("mit-0", rf"{_FREE} obtaining a copy of this software(?: [^ ]+){{0,60}}? furnished to do so the software is provided", "hereby"),
+    ("upl-1.0", rf"{_FREE} obtaining a copy of this software associated documentation and or data", "hereby"),
+    ("bsl-1.0", rf"{_FREE} or organization obtaining a copy of the software and accompanying documentation", "hereby"),
+    ("isc", rf"{_ANY_PURPOSE} provided that the above copyright notice", "hereby"),
+    ("0bsd", rf"{_ANY_PURPOSE} the software is provided as is", "hereby"),
+    ("bsd", _FORMS, "redistribution"),
+    ("bsd-2-clause", rf"{_FORMS}(?: (?!endorse )[^ ]+){{0,90}}? provided with the distribution(?: [^ ]+)?? this software is provided", "redistribution"),
+    ("bsd-3-clause", rf"{_FORMS}(?: (?!advertising )[^ ]+){{0,120}}? {_ENDORSE}", "redistribution"),
+    ("bsd-4-clause", rf"{_FORMS}(?: [^ ]+){{0,120}}? all advertising materials mentioning features(?: [^ ]+){{0,90}}? {_ENDORSE}", "redistribution"),
+    ("zlib", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable", "authors"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered"),
+)
+
 _GRANT = r"(?:licensed|released|distributed|published|available|provided)(?: to you)? under (?:the )?(?:terms of )?(?:the )?"
 
 #: Byte to byte: A-Z to a-z, everything but letters, digits and non-ASCII to a blank.
@@ -118,7 +161,8 @@ def signatures(phrases: Mapping[str, str] = PHRASES) -> tuple[Signature, ...]:
     """All signatures, from the highest rank to the lowest.
 
     Each license has four: its identifier tag, a grant ("licensed under ..."),
-    the address of its page, and its title alone.
+    the address of its page, and its title alone. Short names have a grant and a
+    title; notices are known by their own wording.
     """
     found = []
     title_words = {"license", "licence", "cc", "cc0", "commons", "bsd", "attribution", "odbl", "odc", "pddl", "wtfpl", "unlicense", "rights"}
@@ -130,6 +174,12 @@ def signatures(phrases: Mapping[str, str] = PHRASES) -> tuple[Signature, ...]:
             _signature(label, "page", page, {"org", "com", "net", "co", "info", "eu", "proprietary"}, 2, 0.9),
             _signature(label, "title", title, title_words, 1, 0.7),
         ]
+    for label, name, keywords in NAMES:
+        found += [
+            _signature(label, "grant", rf"{_GRANT}(?:{name})", set(keywords.split()), 3, 0.95),
+            _signature(label, "title", name, set(keywords.split()), 1, 0.7),
+        ]
+    found += [_signature(label, "notice", notice, {keyword}, 3, 0.95) for label, notice, keyword in NOTICES]
     found += [_signature(label, "phrase", phrase, {phrase.split()[0]}, 0, 0.5) for phrase, label in phrases.items()]
     return tuple(sorted(found, key=lambda signature: -signature.rank))
 
