@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of Parquet tables: ``documents``, ``pages``, ``benchmark``.
+"""Corpus jobs over a folder of Parquet tables: ``documents``, ``embeddings``, ``pages``, ``benchmark``.
 
 Each job reads whole tables and returns one row per row of its table unless it
 says otherwise.
@@ -14,8 +14,10 @@ from twinscope.llm.jaccard import link_documents
 from twinscope.llm.language import identify_language, learn_languages
 from twinscope.llm.licenses import scan_licenses
 from twinscope.llm.packing import pack_documents
+from twinscope.llm.ranking import search_documents
 from twinscope.llm.sharding import shuffle_into_shards
 from twinscope.llm.url_filter import filter_urls
+from twinscope.llm.vectors import link_vectors
 from twinscope.llm.warc import read_archives, resolve_revisits, write_archives
 from twinscope.session import fresh_folder
 
@@ -111,3 +113,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = find_leaks(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all vectors whose cosine is 0.9 or more, directly or through others, to keep one of each group."""
+    return link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words, to look for what the corpus knows of it."""
+    documents, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    return search_documents(documents, items)

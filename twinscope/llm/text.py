@@ -14,6 +14,9 @@ import pyarrow as pa
 #: Texts are worked on in groups of about this many bytes; a longer text is a group of its own.
 GROUP_BYTES = 1 << 19
 
+#: Words are hashed over about this many bytes at a time, so a long text takes little more memory than a short one.
+PIECE_BYTES = 1 << 20
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -87,10 +90,19 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | begins[1:]
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _power_table(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[begin]) * down[begin]), np.diff(np.searchsorted(begin, offsets))
+    hashes = np.empty(len(begin), np.uint64)
+    first = 0
+    while first < len(begin):
+        low = int(begin[first])
+        last = max(first + 1, int(np.searchsorted(end, low + PIECE_BYTES, "right")))
+        size = int(end[last - 1]) - low
+        up, down = _power_table(size + 1)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(_VALUES[data[low : low + size]] * up[:size], out=sums[1:])
+        a, b = begin[first:last] - low, end[first:last] - low
+        hashes[first:last] = mix((sums[b] - sums[a]) * down[a])
+        first = last
+    return hashes, np.diff(np.searchsorted(begin, offsets))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
