@@ -241,3 +241,10 @@ def test_type_families_follow_substring_rules(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.f for r in df.select("t", type_family(F.col("t")).alias("f")).collect()}
     assert got == cases
+
+
+def test_schemas_that_differ_only_in_case_are_one(spark):
+    tables = [table("S", "a"), table("s", "b"), table("S_CLONE", "A"), table("S_CLONE", "b"), table("s_clone", "c")]
+    cmp = drift.catalog_comparison(spark.createDataFrame(tables, TABLES))
+    assert [tuple(r) for r in drift.table_drift(cmp).collect()] == [("DW", "S", "S_CLONE", "c", "Missing in source")]
+    assert sorted(r.table_name for r in drift.common_tables(cmp).collect()) == ["a", "b"]

@@ -209,3 +209,47 @@ def test_a_named_catalog_equals_the_current_one(spark, tmp_path):
     for relation, same in zip(catalog_snapshot(spark), catalog_snapshot(spark, catalog="spark_catalog"), strict=True):
         mine = relation.where(f"table_schema = '{target}'").collect()
         assert mine and mine == same.where(f"table_schema = '{target}'").collect()
+
+
+def files(spark, table):
+    return sorted(spark.table(table).inputFiles())
+
+
+def test_refresh_writes_only_what_changed(spark, tmp_path):
+    schema = "k int, v string, d double, arr array<int>, m map<string,int>"
+    rows = [(1, "a", float("nan"), [1, None], {"x": 1, "y": 2}), (1, "a", float("nan"), [1, None], {"y": 2, "x": 1}), (2, None, None, None, None)]
+    more = [(1, "a", float("nan"), [1, None], {"x": 1, "y": 2})] * 3 + [(3, "", 0.5, [], {})]
+    first = {n: spark.createDataFrame(rows, schema) for n in ("grown", "same", "changed")}
+    target = name()
+    mirror.mirror_schema(spark, TableSet("src", first), target, location=str(tmp_path / "t"))
+    spark.range(2).write.saveAsTable(f"{target}.own")
+    before = {n: files(spark, f"{target}.{n}") for n in first}
+    now = TableSet("src", {
+        "grown": spark.createDataFrame(rows + more, schema),
+        "same": spark.createDataFrame(rows[::-1], schema),
+        "changed": spark.createDataFrame(rows[1:] + more, schema).where("k <> 2"),
+        "new": spark.range(5),
+    })
+    got = {r[0]: tuple(r)[1:] for r in mirror.refresh_mirror(spark, now, target).collect()}
+    assert got == {"grown": (3, 4, 0, 7, "Success"), "same": (3, 0, 0, 3, "Success"), "changed": (2, 3, 1, 5, "Success"), "new": (0, 5, 0, 5, "Success")}
+    after = {n: files(spark, f"{target}.{n}") for n in first}
+    assert after["same"] == before["same"] and set(before["grown"]) < set(after["grown"])
+    again = mirror.refresh_mirror(spark, now, target).collect()
+    assert all((r.added_rows, r.removed_rows, r.status) == (0, 0, "Success") for r in again)
+    assert {n: files(spark, f"{target}.{n}") for n in first} == after
+    assert spark.table(f"{target}.own").count() == 2
+
+
+def test_refresh_copies_a_table_with_other_columns_and_finishes_an_interrupted_run(spark, tmp_path):
+    target = name()
+    mirror.mirror_schema(spark, TableSet("src", {"t": spark.range(3)}), target, location=str(tmp_path / "t"))
+    spark.range(1).write.saveAsTable(f"{target}.{mirror.STAGING_PREFIX}t")
+    now = TableSet("src", {"t": spark.range(3).withColumnRenamed("id", "key")})
+    assert tuple(mirror.refresh_mirror(spark, now, target).first()) == ("t", 0, 3, 3, 3, "Success")
+    assert spark.table(f"{target}.t").columns == ["key"]
+    assert [t.name for t in spark.catalog.listTables(target)] == ["t"]
+
+
+def test_refresh_needs_a_mirror(spark):
+    with pytest.raises(mirror.MirrorRefused):
+        mirror.refresh_mirror(spark, TableSet("src", {"t": spark.range(3)}), name("missing"))

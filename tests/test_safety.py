@@ -20,7 +20,8 @@ def target(spark):
 
 def test_only_queries_are_rules(spark):
     schema = TableSet("s", {"order_data": spark.range(3)})
-    texts = ["order_data", "range(3)", "order_data a JOIN order_data b ON true", "DROP TABLE order_data"]
+    texts = ["order_data", "range(3)", "order_data a JOIN order_data b ON true", "DROP TABLE order_data",
+             "SELECT 1), x AS (SELECT 2", "SELECT 1) UNION ALL (SELECT 2"]
     assert all(cell.error for cell in evaluate(spark, schema, [Probe(text) for text in texts]))
     good = "WITH t AS (SELECT id FROM ORDER_DATA) SELECT id FROM t ORDER BY id DESC -- the largest"
     assert evaluate(spark, schema, [Probe(good)])[0].value == "2"

@@ -17,6 +17,12 @@ and unfinished ones under staging names. Running the mirror again with
 drops staging tables and tables the source lacks, and writes the rest, so the
 target ends as an uninterrupted mirror would leave it.
 
+``refresh_mirror`` brings an existing mirror up to date and writes only what
+changed: an unchanged table costs a scan of each side, a table that only grew
+gets its new rows appended, and only a table that lost or changed rows is
+copied anew. It looks at the difference between both sides, not at a log, so an
+interrupted refresh is finished by the next one.
+
 Guards, all checked before anything is written: the source must exist, the
 target must differ from it and must not overlap its folder, and an existing
 target is replaced only with ``overwrite=True`` (or continued with
@@ -30,10 +36,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from twinscope.functions.rows import checksum_aggregates
-from twinscope.operators.reconcile import column_signature
+from twinscope.operators.reconcile import column_signature, row_surplus
+from twinscope.session import shared_folder
 from twinscope.sources.tableset import TableSet, namespace_path, quote_identifier, sql_string
 
 STAGING_PREFIX = "_twinscope_staging_"
@@ -47,7 +55,19 @@ RESULT_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
     ]
 )
+REFRESH_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("kept_rows", T.LongType()),
+        T.StructField("added_rows", T.LongType()),
+        T.StructField("removed_rows", T.LongType()),
+        T.StructField("target_rows", T.LongType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
 SUCCESS, PARTIAL = "Success", "Partial"
+#: Copies of one repeated row that a task lays out at once when it is added.
+REPEATS = 1 << 16
 
 
 class MirrorRefused(ValueError):
@@ -238,6 +258,13 @@ def _drop(spark: SparkSession, namespace: str, table: str) -> None:
         spark.sql(f"DROP {kind} IF EXISTS {name}")
 
 
+def _drop_unfinished(spark: SparkSession, namespace: str) -> None:
+    """Drop the staging tables that an interrupted run left."""
+    for t in spark.catalog.listTables(namespace):
+        if not t.isTemporary and t.name.lower().startswith(STAGING_PREFIX):
+            _drop(spark, namespace, t.name)
+
+
 def mirror_schema(
     spark: SparkSession,
     source: TableSet,
@@ -265,11 +292,7 @@ def mirror_schema(
         where = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE {target}{where}")
     wanted = {t.upper() for t in source.names()}
-    for t in spark.catalog.listTables(target):
-        if t.isTemporary:
-            continue
-        if t.name.lower().startswith(STAGING_PREFIX):
-            _drop(spark, target, t.name)
+    _drop_unfinished(spark, target)
 
     def copy(table: str) -> tuple[str, int, int, str]:
         done = _complete_in_target(spark, source, table, target) if resume else None
@@ -294,3 +317,73 @@ def mirror_schema(
     if present != wanted:
         checked = [(n, s, c, PARTIAL) for n, s, c, _ in checked]
     return spark.createDataFrame(checked, RESULT_SCHEMA)
+
+
+def _append(surplus: DataFrame, table: str) -> None:
+    """Add every row to a table as often as its ``surplus`` says."""
+    rounds = F.explode(F.sequence(F.lit(0), ((F.col("surplus") - 1) / REPEATS).cast("bigint")))
+    rows = surplus.withColumn("round", rounds)
+    left = F.least(F.col("surplus") - F.col("round") * REPEATS, F.lit(REPEATS))
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), left)))
+    rows.select("row.*").write.insertInto(table)
+
+
+def _refresh_table(
+    spark: SparkSession, source: TableSet, table: str, name: str, target: str, fmt: str
+) -> tuple[int, int, int, int, str]:
+    """(kept, added, removed, target rows, status) of one table."""
+    df, final = source.tables[table], _qualified(target, table)
+    if not spark.catalog.tableExists(final):
+        rows, landed, status = _copy_table(spark, source, table, name, target, fmt)
+        return 0, rows, 0, landed, status
+    held = spark.table(final)
+    wanted, found = _fingerprint(df), _fingerprint(held)
+    if column_signature(held) != column_signature(df):
+        rows, landed, status = _copy_table(spark, source, table, name, target, fmt)
+        return 0, rows, found.rows, landed, status
+    if found == wanted:
+        return found.rows, 0, 0, found.rows, SUCCESS
+    surplus = row_surplus(df, held).checkpoint()
+    more = F.coalesce(F.sum(F.greatest("surplus", F.lit(0))), F.lit(0))
+    less = F.coalesce(F.sum(F.greatest(-F.col("surplus"), F.lit(0))), F.lit(0))
+    added, removed = surplus.agg(more, less).first()
+    kept = found.rows - removed
+    if removed:
+        _, landed, status = _copy_table(spark, source, table, name, target, fmt)
+        return kept, added, removed, landed, status
+    _append(surplus, final)
+    spark.catalog.refreshTable(final)
+    after = _fingerprint(spark.table(final))
+    return kept, added, removed, after.rows, SUCCESS if after == wanted else PARTIAL
+
+
+def refresh_mirror(
+    spark: SparkSession,
+    source: TableSet,
+    target: str | None = None,
+    fmt: str = "parquet",
+    parallel_tables: int = 8,
+    catalog: str | None = None,
+) -> DataFrame:
+    """Bring the existing mirror ``target`` up to date with ``source``.
+
+    Returns one row per source table: ``kept_rows`` that both sides held
+    before, ``added_rows`` and ``removed_rows``, the surplus of the source and
+    of the target, ``target_rows`` afterwards, and ``status``, 'Success' when
+    the target then holds exactly the source's rows. Rows compare as multisets.
+    A table whose columns changed counts as removed and added whole. Tables
+    that only the target has stay as they are; ``mirror_schema`` with
+    ``overwrite=True`` drops them.
+    """
+    shared_folder(spark)
+    name = target or f"{source.name}{CLONE_SUFFIX}"
+    target = namespace_path(spark, name, catalog)
+    if not _check_guards(spark, source, name, target, overwrite=False, resume=True, location=None):
+        raise MirrorRefused(f"there is no mirror {target} to refresh")
+    _drop_unfinished(spark, target)
+
+    def refresh(table: str) -> tuple:
+        return table, *_refresh_table(spark, source, table, name, target, fmt)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_tables, len(source.tables)))) as pool:
+        return spark.createDataFrame(list(pool.map(refresh, source.names())), REFRESH_SCHEMA)

@@ -97,6 +97,24 @@ def row_reconciliation(
     )
 
 
+def row_surplus(source: DataFrame, other: DataFrame) -> DataFrame:
+    """Distinct rows that one side holds more often than the other, for tables with the same columns.
+
+    ``row`` is the whole row and ``surplus`` how much more often ``source`` has
+    it, negative where the other side has it more often.
+    """
+    sides = [
+        df.select(F.struct(*[col(c) for c in df.columns]).alias("row"), F.struct(*row_keys(df)).alias("key"), F.lit(n).alias("n"))
+        for df, n in ((source, 1), (other, -1))
+    ]
+    both = sides[0].union(sides[1])
+    if groups_directly(source):
+        grouped = both.groupBy("row").agg(F.sum("n").alias("surplus"))
+    else:
+        grouped = both.groupBy("key").agg(F.any_value("row").alias("row"), F.sum("n").alias("surplus"))
+    return grouped.where("surplus <> 0").select("row", "surplus")
+
+
 def key_counts(source: DataFrame, clone: DataFrame, key: str) -> DataFrame:
     """Rows per key on each side: (key, source_rows, clone_rows)."""
     s = source.select(col(key).alias(key))

@@ -11,7 +11,8 @@ How a rule runs:
    it bind to the table set ignoring case, literals are left alone, and the
    rule may bring its own ``WITH``, ``ORDER BY`` and comments. Only a query can
    stand there: DDL, DML, a bare table name, a function call or a join is a
-   parse error, so it never runs.
+   parse error, so it never runs. It must also stand alone as a subquery, so a
+   text that closes its own bracket and goes on with another query is refused.
    A fully qualified catalog name is not rebound: rule authors are trusted.
 3. Each rule becomes a one-row scalar subquery (``limit(1)``, first column),
    and jobs run side by side. Plain aggregates over the same table are one
@@ -133,7 +134,7 @@ class Binding:
         self.spark = spark
         self.schema = schema
         self.views: list[str] = []
-        self.prefix = ""
+        self.tables = ""
 
     def __enter__(self) -> Binding:
         tag = uuid.uuid4().hex[:12]
@@ -143,7 +144,7 @@ class Binding:
             df.createOrReplaceTempView(view)
             self.views.append(view)
             ctes.append(f"{quote_identifier(name)} AS (SELECT * FROM {view})")
-        self.prefix = "WITH " + "".join(f"{cte},\n" for cte in ctes)
+        self.tables = ",\n".join(ctes)
         return self
 
     def __exit__(self, *exc: object) -> None:
@@ -151,8 +152,11 @@ class Binding:
             self.spark.catalog.dropTempView(view)
 
     def query(self, statement: str) -> DataFrame:
+        """The rule as a DataFrame; raises unless it is one query that Spark can analyse."""
         name = f"rule_{uuid.uuid4().hex[:12]}"
-        return self.spark.sql(f"{self.prefix}{name} AS (\n{statement}\n) SELECT * FROM {name}")
+        tables = f"WITH {self.tables}" if self.tables else ""
+        self.spark.sql(f"{tables} SELECT * FROM (\n{statement}\n)")
+        return self.spark.sql(f"{tables}{',' if tables else 'WITH '} {name} AS (\n{statement}\n) SELECT * FROM {name}")
 
     def shared_scan(self, statement: str) -> str | None:
         """The table that a plain aggregate reads; None for any other rule."""
