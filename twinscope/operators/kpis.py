@@ -66,7 +66,7 @@ def load_kpis(kpis: DataFrame) -> list[tuple[int | None, str | None, str | None]
     ]
 
 
-def _outcome(cell: Cell) -> tuple[str | None, str | None]:
+def outcome(cell: Cell) -> tuple[str | None, str | None]:
     """(value, error) of a KPI: no row is an error, and a failed value is NULL."""
     if not cell.ok:
         return None, cell.error
@@ -87,7 +87,7 @@ def kpi_values(spark: SparkSession, schema: TableSet, kpis: DataFrame) -> DataFr
     cells = evaluate_kpis(spark, schema, definitions)
     rows = []
     for (kpi_id, name, _), cell in zip(definitions, cells):
-        value, error = _outcome(cell)
+        value, error = outcome(cell)
         rows.append((kpi_id, name, value, cell.type_name, error))
     return spark.createDataFrame(rows, VALUES_SCHEMA)
 
@@ -105,8 +105,8 @@ def _number(text: str) -> Decimal | None:
 
 def compare_cells(source: Cell, clone: Cell, tolerance: float = 0.0) -> tuple[float | None, str]:
     """(difference, status) of one KPI's two outcomes."""
-    s_value, s_error = _outcome(source)
-    c_value, c_error = _outcome(clone)
+    s_value, s_error = outcome(source)
+    c_value, c_error = outcome(clone)
     if s_error is not None or c_error is not None:
         return None, ERROR
     s_type, c_type = source.data_type, clone.data_type
@@ -154,5 +154,5 @@ def kpi_compare(
     rows = []
     for (kpi_id, name, _), s_cell, c_cell in zip(definitions, s_cells, c_cells):
         diff, status = compare_cells(s_cell, c_cell, tolerance)
-        rows.append((kpi_id, name, _outcome(s_cell)[0], _outcome(c_cell)[0], diff, status))
+        rows.append((kpi_id, name, outcome(s_cell)[0], outcome(c_cell)[0], diff, status))
     return spark.createDataFrame(rows, COMPARE_SCHEMA)

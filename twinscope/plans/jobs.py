@@ -4,7 +4,8 @@ Each job takes a SparkSession and the folder of the export (one Parquet
 dataset per table, see ``twinscope.sources.layout``) and returns a DataFrame.
 The source schema is ``order_data``, ``order_lines``, ``test_cases`` and
 ``order_kpis``; the clone schema is the same with ``order_data_clone`` as its
-``order_data``. Catalog jobs read the warehouse catalog snapshot
+``order_data``. ``load_batches`` is the deployment's plan: the batch that was to
+carry each load of an order. Catalog jobs read the warehouse catalog snapshot
 (``catalog_tables``, ``catalog_columns``), where a schema's clone is the
 schema of the same name plus ``_CLONE``.
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinscope.operators import assertions, drift, inventory, kpis, mirror, quality, reconcile
+from twinscope.operators import assertions, batches, drift, history, inventory, kpis, mirror, quality, quarantine, reconcile
 from twinscope.plans import workflows
 from twinscope.session import fresh_folder
 from twinscope.sources import export, layout
@@ -27,6 +28,7 @@ from twinscope.sources.tableset import TableSet
 ROW_COUNT_MIN_ROWS = 1000
 KPI_TOLERANCE = 1e-6
 LINE_KEY = ("order_id", "line_no")
+PLANNED_BATCH = "planned_batch"
 RUN_CATEGORY = "ORDER_LINES"
 RUN_ABBREVIATIONS = ("ORD_ID_NOT_NULL", "ORPHAN_LINES", "DROP_ATTEMPT", "TOP_STATUS")
 SELECTED_CATEGORY = "ORDER_LINES"
@@ -162,6 +164,19 @@ def kpi_compare_tolerance(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored KPI on both schemas for each deployment batch of order_data,
+    to find the batch that broke a KPI."""
+    source, clone = layout.source_schema(spark, folder), layout.clone_schema(spark, folder)
+    orders, plan = source.table("order_data"), layout.read_table(spark, folder, layout.LOAD_BATCHES)
+    planned = batches.with_planned_batch(orders, plan, PLANNED_BATCH)
+    of_source = history.slice_table(planned, PLANNED_BATCH, hide=True)
+    of_clone = history.slice_table(clone.table("order_data"), "batch_id")
+    return history.kpi_history(
+        spark, source, clone, source.table(layout.ORDER_KPIS), "order_data", of_source, of_clone
+    )
+
+
 # Test cases.
 
 
@@ -304,6 +319,21 @@ def quality_compare(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines behind each failing line test; they are also written to
+    a quarantine table, and all other lines to a clean one."""
+    lines = layout.read_table(spark, folder, "order_lines")
+    tests = [
+        quarantine.Reference("ORPHAN_LINES", "order_id", layout.read_table(spark, folder, "order_data")),
+        quarantine.Unique("LINE_KEY_UNIQUE", LINE_KEY),
+        quarantine.Condition("LINE_AMOUNT", "line_amount <> quantity * unit_price"),
+        quarantine.Condition("SKU_PRESENT", "sku IS NULL"),
+    ]
+    found = quarantine.split_rows(lines, tests, fresh_folder(spark, "lines")).quarantined
+    shown = ["order_id", "line_no", "sku", "quantity", "unit_price", "line_amount"]
+    return found.select(*shown, F.explode("broken_tests").alias("test_case"))
+
+
 def approx_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and sketch estimates of distinct rows of the data tables."""
     return quality.approx_distinct_rows(quality.data_tables(layout.source_schema(spark, folder)))
@@ -350,6 +380,12 @@ def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.row_reconciliation(*_order_data_pair(spark, folder))
 
 
+def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per deployment batch: order rows that it lost, added or changed on their way into the clone."""
+    plan = layout.read_table(spark, folder, layout.LOAD_BATCHES)
+    return batches.batch_reconciliation(*_order_data_pair(spark, folder), plan)
+
+
 def key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Order ids present in only one of order_data and its clone."""
     return reconcile.key_reconciliation(*_order_data_pair(spark, folder))

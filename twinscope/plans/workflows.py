@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from twinscope.operators import assertions, drift, kpis, quality, reconcile
 from twinscope.session import shared_folder
-from twinscope.sources import export
+from twinscope.sources import export, layout
 from twinscope.sources.tableset import TableSet
 
 
@@ -36,6 +36,21 @@ class DriftReport:
     paths: dict[str, str]
 
 
+def _export_drift(
+    found: DataFrame, pair: list[str], report_folder: str, when: datetime | None = None
+) -> dict[str, str]:
+    """Write schema drift as three reports: tables, columns and types."""
+    when = when or datetime.now()
+    is_table = F.col("column_name").isNull()
+    is_type = F.col("difference") == drift.TYPE_CHANGED
+    parts = {
+        export.TABLE_DIFF: found.where(is_table).select(*pair, "table_name", "difference"),
+        export.COLUMN_DIFF: found.where(~is_table & ~is_type),
+        export.TYPE_DIFF: found.where(is_type),
+    }
+    return {kind: export.export_report(part, report_folder, kind, when) for kind, part in parts.items()}
+
+
 def schema_drift_workflow(
     catalog_tables: DataFrame,
     catalog_columns: DataFrame,
@@ -49,18 +64,7 @@ def schema_drift_workflow(
     paths: dict[str, str] = {}
     if report_folder is not None:
         result = _materialise(result)
-        when = when or datetime.now()
-        is_table = F.col("column_name").isNull()
-        is_type = F.col("difference") == drift.TYPE_CHANGED
-        parts = {
-            export.TABLE_DIFF: result.where(is_table).select(
-                *drift.PAIR, "table_name", "difference"
-            ),
-            export.COLUMN_DIFF: result.where(~is_table & ~is_type),
-            export.TYPE_DIFF: result.where(is_type),
-        }
-        for kind, part in parts.items():
-            paths[kind] = export.export_report(part, report_folder, kind, when)
+        paths = _export_drift(result, drift.PAIR, report_folder, when)
     return DriftReport(result, paths)
 
 
@@ -155,3 +159,62 @@ def validate_deployment(
             reports[name] = _materialise(reports[name])
             paths[name] = export.export_report(reports[name], report_folder, name, when)
     return DeploymentReport(reports, paths)
+
+
+VERDICTS = "validation string, total bigint, passed bigint, failed bigint, errors bigint, status string"
+
+
+def deployment_validation(
+    spark: SparkSession,
+    source_schema: str,
+    clone_schema: str,
+    database: str | None = None,
+    report_folder: str | None = None,
+    when: datetime | None = None,
+) -> DataFrame:
+    """Validate a deployed schema against its source, both given by name.
+
+    One row for each validation: 'Schema Validation' (tables, and columns of
+    common tables), 'KPI Validation' (the source's stored KPIs on both),
+    'Test Case Validation' (the source's stored tests on the clone) and 'Data
+    Quality Validation' (the clone's tables). ``passed``, ``failed`` and
+    ``errors`` add up to ``total``, and ``status`` is 'Pass' only if nothing
+    failed. A schema without stored KPIs or tests has none to fail.
+
+    ``database`` is the catalog of both schemas, by default the current one. A
+    missing schema raises before any check. With ``report_folder`` each
+    validation's full report is written as CSV.
+    """
+    source = TableSet.from_namespace(spark, source_schema, database)
+    clone = TableSet.from_namespace(spark, clone_schema, database)
+    when = when or datetime.now()
+
+    def written(report: DataFrame, kind: str) -> DataFrame:
+        if report_folder is not None:
+            export.export_report(report, report_folder, kind, when)
+        return report
+
+    compared = drift.tableset_comparison(spark, source, clone)
+    found = _materialise(drift.schema_drift(compared))
+    if report_folder is not None:
+        _export_drift(found, drift.TABLESET_PAIR, report_folder, when)
+    counts = [("Schema Validation", compared.tables.count() + drift.compared_columns(compared).count(), found.count(), 0)]
+
+    def counted(name: str, report: DataFrame, failed: str, error: str | None = None) -> None:
+        status = [row.status for row in report.select("status").collect()]
+        counts.append((name, len(status), status.count(failed), status.count(error) if error else 0))
+
+    if source.has(layout.ORDER_KPIS):
+        report = written(kpis.kpi_compare(spark, source, clone, source.table(layout.ORDER_KPIS)), export.KPI_RESULTS)
+        counted("KPI Validation", report, kpis.MISMATCH, kpis.ERROR)
+    else:
+        counts.append(("KPI Validation", 0, 0, 0))
+    if source.has(layout.TEST_CASES):
+        report = written(assertions.run_test_cases(spark, clone, source.table(layout.TEST_CASES)), export.TEST_RESULTS)
+        counted("Test Case Validation", report, assertions.FAIL, assertions.ERROR)
+    else:
+        counts.append(("Test Case Validation", 0, 0, 0))
+    report = written(_materialise(quality.quality_run(quality.data_tables(clone), 1)), export.DQ_REPORT)
+    counted("Data Quality Validation", report, quality.FAIL)
+    rows = [(n, total, total - failed - errors, failed, errors, "Fail" if failed + errors else "Pass") for n, total, failed, errors in counts]
+    return spark.createDataFrame(rows, VERDICTS)

@@ -18,6 +18,9 @@ TEST_CASES = "test_cases"
 ORDER_KPIS = "order_kpis"
 RULE_TABLES = (TEST_CASES, ORDER_KPIS)
 
+# The deployment's plan: which batch was to carry each load of an order.
+LOAD_BATCHES = "load_batches"
+
 SOURCE_FILES = {
     "order_data": "order_data",
     "order_lines": "order_lines",
