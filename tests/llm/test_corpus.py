@@ -5,6 +5,7 @@ from __future__ import annotations
 import fnmatch
 import hashlib
 import random
+import tracemalloc
 import uuid
 import zlib
 
@@ -240,6 +241,45 @@ def test_copies_of_a_large_benchmark_are_all_found(spark):
     assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found.collect()} == {i: [i] for i, _, _ in rows}
 
 
+def test_short_and_long_items_count_whole(spark):
+    # items made up for the test
+    long = " ".join(f"w{i}" for i in range(640))
+    other = " ".join(f"x{i}" for i in range(300))
+    words = long.split()
+    benchmark = spark.createDataFrame([(1, "what is rust"), (2, long), (3, ""), (4, "rust")], "item_id long, text string")
+    texts = {
+        "all of the short one: What is  Rust": [1, 4],
+        "what rust is": [4],
+        "what is": [],
+        "no question here": [],
+        f"{other} {' '.join(words[64:128])} {other}": [],
+        f"{other} {long} {other}": [2],
+        f"{' '.join(words[:480])} {other}": [2],
+        f"{' '.join(words[:300])} {other}": [],
+        "is rust": [4],
+    }
+    table = spark.createDataFrame([(i, text, "") for i, text in enumerate(texts)], DOCUMENTS)
+    found = {row.text: [leak.item_id for leak in row.leaks] for row in decontaminate.find_leaks(table, benchmark).collect()}
+    assert found == texts
+
+
+def test_a_very_long_text_takes_little_memory():
+    item = " ".join(f"item{i}" for i in range(40))
+    filler = "some other words of a long text " * 1_250_000
+    text = filler[: len(filler) // 2] + " " + item + " " + filler[len(filler) // 2 :]
+    directions = np.random.default_rng(1).standard_normal((decontaminate.TERMS, 128)).astype(np.float32)
+    finder = decontaminate.LeakFinder([(7, item, None), (8, "long text item0", None)], np.ones(decontaminate.TERMS, np.float32), directions)
+    column = pa.array([text])
+    tracemalloc.start()
+    try:
+        found = finder.find(column)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(text) > 40_000_000 and [leak["item_id"] for leak in found[0]] == [7, 8]
+    assert peak < 500_000_000, peak
+
+
 def test_archives_keep_each_payload_once(spark, tmp_path):
     long = "<p>" + "é" * 80 + "\r\n\r\nWARC/1.1\r\n</p>"
     pages = [(5, "http://a/\r\nX: y", long), (3, None, long), (9, "http://c/", long), (4, "http://d/", "short"), (6, "http://e/", "short"), (7, "http://f/", None)]

@@ -6,7 +6,9 @@ scaled down, so that common words do not hide what an item has of its own.
 Windows of every document are placed in that space, and those close to an item
 are compared with it word by word: a
 long common subsequence finds copies and light rewordings, and a weaker one
-counts where the item's answer is there too.
+counts where the item's answer is there too. An item that no window holds is
+looked for in pieces and judged by what is found of all of them. Very short
+items must be there word for word.
 """
 
 from __future__ import annotations
@@ -43,9 +45,12 @@ COPIED, REWORDED = 0.7, 0.6
 #: Share of the answer's words that must be there. Without an answer column, an item's last third is its answer.
 ANSWERED = 0.5
 
-#: Items with fewer words are no evidence of a leak and are not looked for.
+#: Items with fewer words are a leak only where all of their words follow one another.
 LEAST_WORDS = 8
 
+#: Words of a text that are worked on at once. Longer texts are read in stretches that share two windows.
+STRETCH = 1 << 16
+
 #: Passages that one latent space and one function call hold; more are searched block by block.
 BLOCK = 4096
 
@@ -151,14 +156,31 @@ def _places(item: np.ndarray) -> dict[int, int]:
 
 @dataclass
 class Piece:
-    """A passage to look for: an item, or a part of a long one."""
+    """A passage to look for: an item, or a part of a long one. ``answer`` is what it can hold of the answer."""
 
-    item: int
+    entry: int
     size: int
     window: int
     places: dict[int, int]
     answer: dict[int, int]
+
+
+@dataclass
+class Entry:
+    """A benchmark item in words. An answer that is part of the item is spread over its pieces."""
+
+    item: int
+    size: int
     answer_size: int
+    spread: bool
+
+
+def _sequences(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One number for each ``size`` consecutive words."""
+    out = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for k in range(size):
+        out = out * np.uint64(0xD6E8FEB86659FD93) + hashes[k : k + len(out)]
+    return out
 
 
 class LeakFinder:
@@ -166,18 +188,27 @@ class LeakFinder:
 
     def __init__(self, items: list[tuple[int, str, str | None]], weights: np.ndarray, directions: np.ndarray):
         self.space = np.pad(directions * weights[:, None], ((0, 1), (0, 0)))  # the last row stands for no word
+        self.entries: list[Entry] = []
         self.pieces: list[Piece] = []
+        self.phrases: dict[int, dict[int, set[int]]] = {}
         vectors = []
         terms = []
         for number, text, answer in items:
             hashes, _ = next(_terms(pa.array([text or ""])))
-            known = next(_terms(pa.array([answer])))[0] if answer else hashes[-(len(hashes) // 3) :]
             if len(hashes) < LEAST_WORDS:
+                if len(hashes):
+                    alike = self.phrases.setdefault(len(hashes), {})
+                    alike.setdefault(int(_sequences(hashes, len(hashes))[0]), set()).add(number)
                 continue
-            parts = -(-len(hashes) // WINDOWS[-1])
-            for part in np.array_split(hashes, parts):
+            known = next(_terms(pa.array([answer])))[0] if answer else hashes[-(len(hashes) // 3) :]
+            parts = np.array_split(hashes, -(-len(hashes) // WINDOWS[-1]))
+            self.entries.append(Entry(number, len(hashes), max(1, len(known)), not answer))
+            left = len(hashes)
+            for part in parts:
                 window = next(size for size in WINDOWS if size >= len(part))
-                self.pieces.append(Piece(number, len(part), window, _places(part), _places(known), max(1, len(known))))
+                left -= len(part)
+                held = known if answer else part[max(0, len(part) + left - len(known)) :]
+                self.pieces.append(Piece(len(self.entries) - 1, len(part), window, _places(part), _places(held)))
                 term = (part % np.uint64(TERMS)).astype(np.int64)
                 terms.append(np.pad(term, (0, WINDOWS[-1] - len(part)), constant_values=TERMS))
                 vector = self.space[term].sum(axis=0)
@@ -191,13 +222,47 @@ class LeakFinder:
         """The leaks in each text, each item once, in the order of their numbers."""
         out = []
         for hashes, counts in _terms(texts):
-            found: list[dict[int, dict]] = [{} for _ in counts]
-            if len(hashes) and self.pieces:
-                for document, piece, cosine, begin, end in self._near(hashes, counts):
-                    self._compare(found[document], self.pieces[piece], cosine, hashes[begin:end])
-            out += [[leaks[item] for item in sorted(leaks)] for leaks in found]
+            found: list[dict[int, tuple[int, int, float]]] = [{} for _ in counts]
+            phrases = self._phrases(hashes, counts)
+            for first, some, sizes in _stretches(hashes, counts):
+                if len(some) and self.pieces:
+                    for document, piece, cosine, begin, end in self._near(some, sizes):
+                        self._compare(found[first + document], piece, cosine, some[begin:end])
+            out += [self._leaks(pieces, short) for pieces, short in zip(found, phrases, strict=True)]
         return out
 
+    def _phrases(self, hashes: np.ndarray, counts: np.ndarray) -> list[set[int]]:
+        """The very short items that each text holds word for word."""
+        found: list[set[int]] = [set() for _ in counts]
+        ends = np.cumsum(counts)
+        for size, items in self.phrases.items():
+            known = np.array(list(items), np.uint64)
+            for at in range(0, len(hashes), STRETCH):
+                made = _sequences(hashes[at : at + STRETCH + size - 1], size)
+                begin = np.flatnonzero(np.isin(made, known))
+                document = np.searchsorted(ends, begin + at, "right")
+                inside = begin + at + size <= ends[document]
+                for owner, sequence in set(zip(document[inside].tolist(), made[begin[inside]].tolist(), strict=True)):
+                    found[owner] |= items[sequence]
+        return found
+
+    def _leaks(self, pieces: dict[int, tuple[int, int, float]], phrases: set[int]) -> list[dict]:
+        """What was found of each item's pieces, taken together."""
+        leaks = {item: {"item_id": item, "cosine": 1.0, "copied": 1.0, "answered": 1.0} for item in phrases}
+        totals: dict[int, tuple[int, int, float]] = {}
+        for number, (copied, answered, cosine) in pieces.items():
+            entry = self.pieces[number].entry
+            before = totals.get(entry, (0, 0, 0.0))
+            answered = before[1] + answered if self.entries[entry].spread else max(before[1], answered)
+            totals[entry] = before[0] + copied, answered, max(before[2], cosine)
+        for number, (copied, answered, cosine) in totals.items():
+            entry = self.entries[number]
+            share, known = copied / entry.size, answered / entry.answer_size
+            if share >= COPIED or share >= REWORDED and known >= ANSWERED:
+                if share > leaks.get(entry.item, {"copied": 0})["copied"]:
+                    leaks[entry.item] = {"item_id": entry.item, "cosine": min(1.0, cosine), "copied": share, "answered": min(1.0, known)}
+        return [leaks[item] for item in sorted(leaks)]
+
     def _near(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
         """Windows near a piece: document, piece, cosine, and the words around the window."""
         term = (hashes % np.uint64(TERMS)).astype(np.int64)
@@ -243,21 +308,27 @@ class LeakFinder:
                     found = (owner[here], piece[enough], cosine[part][enough], low[here], high[here])
                     yield from zip(*(column.tolist() for column in found), strict=True)
 
-    def _compare(self, found: dict[int, dict], piece: Piece, cosine: float, text: np.ndarray) -> None:
-        if found.get(piece.item, {}).get("copied") == 1:
+    def _compare(self, found: dict[int, tuple[int, int, float]], number: int, cosine: float, text: np.ndarray) -> None:
+        """Keep the most that any window holds of a piece, if that is enough of it."""
+        piece, before = self.pieces[number], found.get(number, (0, 0, 0.0))
+        if before[0] == piece.size:
             return
         around = text.tolist()
-        copied = common_subsequence(piece.places, around, int(REWORDED * piece.size)) / piece.size
-        if copied < REWORDED:
-            return
-        answered = common_subsequence(piece.answer, around) / piece.answer_size
-        if (copied >= COPIED or answered >= ANSWERED) and copied > found.get(piece.item, {"copied": 0})["copied"]:
-            found[piece.item] = {
-                "item_id": piece.item,
-                "cosine": min(1.0, cosine),
-                "copied": copied,
-                "answered": min(1.0, answered),
-            }
+        copied = common_subsequence(piece.places, around, int(REWORDED * piece.size))
+        if copied >= REWORDED * piece.size:
+            answered = common_subsequence(piece.answer, around)
+            if (copied, answered) > before[:2]:
+                found[number] = copied, answered, cosine
+
+
+def _stretches(hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts in parts of bounded size: number of the first text, words, and how many each text has."""
+    if len(hashes) <= STRETCH or len(counts) > 1:  # several texts are a group of bounded size already
+        yield 0, hashes, counts
+        return
+    for begin in range(0, len(hashes) - 2 * WINDOWS[-1], STRETCH - 2 * WINDOWS[-1]):
+        some = hashes[begin : begin + STRETCH]
+        yield 0, some, np.array([len(some)])
 
 
 def _passages(text: str | None) -> list[str]:
@@ -294,9 +365,11 @@ def find_leaks(
     ``benchmark`` has ``item_id``, ``text`` and, if named, an answer column; it
     is read to the driver, block by block on the executors. Each leak has the
     cosine of the window, the share of the item's words found in their order
-    (``copied``) and the share of its answer's. Items that are null or shorter
-    than eight words are not looked for; a null or empty text, or an empty
-    benchmark, gives no leaks. Repeated rows get equal lists, repeated items one
+    (``copied``) and the share of its answer's. Both are shares of the whole item,
+    however long it is; of a piece of it that is less than ``REWORDED`` copied
+    nothing counts. Items with fewer than eight words are found where all of
+    them follow one another. Items without words are not looked for; a null or
+    empty text, or an empty benchmark, gives no leaks. Repeated rows get equal lists, repeated items one
     entry, and a column ``leaks`` of the input is replaced.
     """
     columns = [F.col(item).cast("long"), F.col("text"), F.col(answer) if answer else F.lit(None).cast("string")]
