@@ -15,10 +15,26 @@ Jobs that write (reports, mirrors) write below the cluster's shared folder
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinscope.operators import assertions, batches, drift, history, inventory, kpis, mirror, quality, quarantine, reconcile
+from twinscope.operators import (
+    assertions,
+    batches,
+    drift,
+    drilldown,
+    history,
+    inventory,
+    kpis,
+    mirror,
+    quality,
+    quarantine,
+    reconcile,
+    sketches,
+    states,
+)
 from twinscope.plans import workflows
 from twinscope.session import fresh_folder
 from twinscope.sources import export, layout
@@ -29,6 +45,8 @@ ROW_COUNT_MIN_ROWS = 1000
 KPI_TOLERANCE = 1e-6
 LINE_KEY = ("order_id", "line_no")
 PLANNED_BATCH = "planned_batch"
+STATES_AS_OF = datetime(2025, 7, 1)
+ORDER_VALUES = ("order_ts", "loaded_at", "amount", "quantity", "discount")
 RUN_CATEGORY = "ORDER_LINES"
 RUN_ABBREVIATIONS = ("ORD_ID_NOT_NULL", "ORPHAN_LINES", "DROP_ATTEMPT", "TOP_STATUS")
 SELECTED_CATEGORY = "ORDER_LINES"
@@ -401,6 +419,24 @@ def daily_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.daily_reconciliation(*_order_data_pair(spark, folder))
 
 
+def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order on both sides in the state it had on 1 July 2025, so that
+    later restatements don't count as drift."""
+    return states.states_as_of(*_order_data_pair(spark, folder), STATES_AS_OF)
+
+
+def distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load month, how far the distribution of each order value has moved in the clone."""
+    return sketches.distribution_drift(*_order_data_pair(spark, folder), ORDER_VALUES, "loaded_at")
+
+
+def kpi_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts and revenue on both sides by region, currency, status and
+    load date, and by each pair of these."""
+    dimensions = {n: F.col(n) for n in ("region_code", "currency", "status")} | {"load_date": F.to_date("loaded_at")}
+    return drilldown.drilldown(*_order_data_pair(spark, folder), dimensions)
+
+
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimates of distinct customers on both sides."""
     return reconcile.approx_distinct_pair(*_order_data_pair(spark, folder))
