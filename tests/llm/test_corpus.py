@@ -74,6 +74,16 @@ def test_license_finds_and_suppression():
     assert licenses.scan(b"", rules, gate) == (0, [])
 
 
+def test_reserved_rights_are_no_claim_beside_a_license(spark):
+    rows = [(1, "Copyright 2020. All rights reserved."), (2, "All rights reserved. " + CONDITIONS + "3. " + NEITHER + AS_IS), (3, None), (4, "")]
+    documents = spark.createDataFrame([(*row, "own", "own") for row in rows], "doc_id long, text string, _scan string, scan string")
+    found = {row.doc_id: row for row in licenses.scan_licenses(documents).collect()}
+    labels = {key: {find.label for find in row.detections if find.kept} for key, row in found.items()}
+    assert labels == {1: {"proprietary"}, 2: {"bsd-3-clause"}, 3: set(), 4: set()}
+    assert all(row._scan == row.scan == "own" for row in found.values())
+    assert licenses.scan_licenses(documents.limit(0)).count() == 0
+
+
 CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
     "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
@@ -168,6 +178,32 @@ def test_formatted_conversation_reads_back(spark):
     assert chat.format_conversations(messages.limit(0)).count() == 0
 
 
+def test_every_reply_tree_is_kept(spark):
+    # made-up turns: two trees, one of them orphaned, and a conversation without a name
+    rows = [(1, 0, None, 0.0, "user", "a"), (1, 1, 0, 1.0, "assistant", "b"), (1, 5, 4, 0.0, "user", "c"), (1, 6, 5, 0.0, "assistant", "d"),
+            (1, 7, 5, 2.0, "assistant", "e"), (None, 0, None, 0.0, "user", "f"), (None, 1, 0, 0.0, "assistant", "g")]
+    messages = spark.createDataFrame(rows, "conversation long, message int, parent int, score double, role string, text string")
+    formatted = chat.format_conversations(messages)
+    got = {(row.conversation, row.tree): "".join(text for _, text in chat.parse_messages(row.text)) for row in formatted.collect()}
+    assert got == {(1, 0): "ab", (1, 5): "ce", (None, 0): "fg"}
+    assert sorted(row.n_turns for row in chat.conversation_digests(formatted).collect()) == [2, 2, 2]
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["_key", "_part", "key", "part", "row", "cell", "_host", "_matched", "matched", "_judged", "judged", "language", "a.b"]
+    table = spark.createDataFrame([(i, f"text number {i}", "en", *names) for i in range(20)], ["doc_id", "text", "lang", *names])
+    model = language.learn_languages(table)
+    for found in (sharding.shuffle_into_shards(table, 3), language.identify_language(table, model), url_filter.filter_urls(table, "text"), licenses.scan_licenses(table)):
+        assert all(row[name] == name for row in found.collect() for name in names)
+
+
+def test_stored_fingerprints_can_be_compared(spark, documents):
+    sets = documents.withColumn("chunks", fingerprints.chunk_set("text"))
+    stored = sets.select("doc_id", "chunks", fingerprints.fingerprint_text(F.col("chunks")).alias("print"))
+    read = stored.withColumn("read", fingerprints.read_fingerprint(F.col("print"))).collect()
+    assert all(row.read == row.chunks for row in read) and len({row.print for row in read if row.doc_id in (1, 2)}) == 1
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "eit", "ver"], "cc": ["ción", "ñar", "ado", "iez"]}
     draw = random.Random(5)

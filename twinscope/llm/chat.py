@@ -1,9 +1,8 @@
 """Chat formatting: the best path through each reply tree becomes one training text.
 
 Messages answer other messages, so a conversation is a tree. Self-joins that
-double their reach each time find, for every message, its depth and the total
-score of its path from the root; the best-ranked leaf of each conversation
-picks the path. Its messages are written with turn marks and a loss mask that
+double their reach each time find, for every message, its root, its depth and
+the total score of its path; the best-ranked leaf of each tree picks the path. Its messages are written with turn marks and a loss mask that
 covers what the assistant says.
 """
 
@@ -59,16 +58,18 @@ def parse_messages(text: str) -> Iterator[tuple[str, str]]:
 
 
 def best_paths(messages: DataFrame) -> DataFrame:
-    """The messages on the best path of each reply tree, with their ``position`` from 0.
+    """The messages on the best path of each reply tree, with its root ``tree`` and their ``position`` from 0.
 
     ``messages`` has ``conversation``, ``message`` (unique in it), ``parent``
     (null for a root) and ``score``. A leaf ranks by the sum of the scores from
     its root, then by the longer path, then by the smaller message. A message
     whose parent is missing counts as a root, a null score as 0; messages in a
-    circle lead to no leaf from a root and are left out.
+    circle lead to no leaf from a root and are left out. A null conversation is
+    one like any other.
     """
     spark = messages.sparkSession
     shared_folder(spark)
+    messages = messages.withColumn("conversation", F.struct("conversation"))  # joins match a null inside a struct
     known = messages.select("conversation", F.col("message").alias("parent"))
     nodes = (
         messages.select("conversation", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
@@ -77,6 +78,7 @@ def best_paths(messages: DataFrame) -> DataFrame:
             "conversation",
             "message",
             F.when(F.col("_known"), F.col("parent")).alias("up"),
+            F.when(F.col("_known").isNull(), F.col("message")).alias("tree"),
             "score",
             F.lit(1).alias("depth"),
         )
@@ -91,6 +93,7 @@ def best_paths(messages: DataFrame) -> DataFrame:
             "conversation",
             F.col("message").alias("up"),
             F.col("up").alias("_up"),
+            F.col("tree").alias("_tree"),
             F.col("score").alias("_score"),
             F.col("depth").alias("_depth"),
         )
@@ -100,6 +103,7 @@ def best_paths(messages: DataFrame) -> DataFrame:
                 "conversation",
                 "message",
                 F.col("_up").alias("up"),
+                F.col("_tree").alias("tree"),
                 (F.col("score") + F.col("_score")).alias("score"),
                 (F.col("depth") + F.col("_depth")).alias("depth"),
             )
@@ -108,7 +112,7 @@ def best_paths(messages: DataFrame) -> DataFrame:
         rooted = rooted.unionByName(climbed.where("up is null"))
         climbing = climbed.where("up is not null")
     leaves = rooted.join(has_reply, ["conversation", "message"], "left_anti")
-    best = leaves.groupBy("conversation").agg(
+    best = leaves.groupBy("conversation", "tree").agg(
         F.max_by("message", F.struct("score", "depth", F.negative("message"))).alias("message")
     )
     path = best.select("conversation", "message").checkpoint()
@@ -117,40 +121,39 @@ def best_paths(messages: DataFrame) -> DataFrame:
             path.join(jump, ["conversation", "message"]).select("conversation", F.col("up").alias("message"))
         ).checkpoint()
     return path.join(rooted, ["conversation", "message"]).select(
-        "conversation", "message", (F.col("depth") - 1).alias("position")
+        "conversation.conversation", "tree", "message", (F.col("depth") - 1).alias("position")
     )
 
 
 def format_conversations(messages: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
-    """Format the best path of each conversation.
+    """Format the best path of each reply tree.
 
     ``messages`` has ``conversation``, ``message``, ``parent``, ``score``,
     ``role`` and ``text``; other columns are not read. One row comes back for
-    each conversation (``part`` 0), with further parts where the text passes
-    ``part_chars``; parts break between messages. ``loss`` marks the texts of
+    each ``tree``, named by its first message (``part`` 0), with further parts
+    where the text passes ``part_chars``; parts break between messages. A
+    conversation has several trees where messages have no parent in it. ``loss`` marks the texts of
     the role ``assistant`` by start and length in characters. Null roles and
     texts count as empty, and control strings in them are escaped. Repeated
     rows need distinct ``message`` values; an empty table gives an empty one.
     """
-    path = best_paths(messages)
-    turns = path.join(
-        messages.select("conversation", "message", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")),
-        ["conversation", "message"],
-    )
-    kind = messages.select("conversation").schema[0].dataType
+    path = best_paths(messages).withColumn("conversation", F.struct("conversation"))
+    said = [F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]
+    turns = path.join(messages.select(F.struct("conversation").alias("conversation"), "message", *said), ["conversation", "message"])
+    kinds = [messages.schema[c].dataType.simpleString() for c in ("conversation", "message")]
     ordered = (
-        turns.select("conversation", "position", "role", "text")
-        .repartition("conversation")
-        .sortWithinPartitions("conversation", "position")
+        turns.select("conversation.conversation", "tree", "position", "role", "text")
+        .repartition("conversation", "tree")
+        .sortWithinPartitions("conversation", "tree", "position")
     )
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[dict] = []
-        now, texts, loss, size, part = object(), [], [], 0, 0
+        now, texts, loss, size, part = None, [], [], 0, 0
 
         def close() -> None:
             rows.append(
-                {"conversation": now, "part": part, "turns": len(texts), "text": "".join(texts), "loss": list(loss)}
+                {"conversation": now[0], "tree": now[1], "part": part, "turns": len(texts), "text": "".join(texts), "loss": list(loss)}
             )
 
         def flush() -> pa.RecordBatch:
@@ -162,7 +165,7 @@ def format_conversations(messages: DataFrame, part_chars: int = PART_CHARS) -> D
         for batch in batches:
             schema = schema or pa.schema(
                 [
-                    pa.field("conversation", batch.schema.field("conversation").type),
+                    *(pa.field(name, batch.schema.field(name).type) for name in ("conversation", "tree")),
                     ("part", pa.int32()),
                     ("turns", pa.int32()),
                     ("text", pa.string()),
@@ -171,11 +174,12 @@ def format_conversations(messages: DataFrame, part_chars: int = PART_CHARS) -> D
             )
             for row in batch.to_pylist():
                 message, begin, end = format_message(row["role"], row["text"])
-                if row["conversation"] != now or size + len(message) > part_chars:
+                tree = row["conversation"], row["tree"]
+                if tree != now or size + len(message) > part_chars:
                     if texts:
                         close()
-                    part = part + 1 if row["conversation"] == now else 0
-                    now, texts, loss, size = row["conversation"], [], [], 0
+                    part = part + 1 if tree == now else 0
+                    now, texts, loss, size = tree, [], [], 0
                 if row["role"] == "assistant":
                     loss.append({"start": size + begin, "length": end - begin})
                 texts.append(message)
@@ -186,28 +190,28 @@ def format_conversations(messages: DataFrame, part_chars: int = PART_CHARS) -> D
             close()
             yield flush()
 
-    return ordered.mapInArrow(formatted, f"conversation {kind.simpleString()}, {FORMATTED}")
+    return ordered.mapInArrow(formatted, f"conversation {kinds[0]}, tree {kinds[1]}, {FORMATTED}")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back: digests of their turns and of the text under the loss mask.
 
-    Both tell whether a template keeps every message whole. The parts of a
-    conversation are read one after another, whatever their number.
+    Both tell whether a template keeps every message whole. One row comes back
+    for each tree, whose parts are read one after another, whatever their number.
     """
     kind = formatted.select("conversation").schema[0].dataType
-    ordered = formatted.repartition("conversation").sortWithinPartitions("conversation", "part")
+    ordered = formatted.repartition("conversation", "tree").sortWithinPartitions("conversation", "tree", "part")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, row, all_turns, under_loss = None, None, None, None
         for batch in batches:
             done = []
             for part in batch.to_pylist():
-                if row is None or part["conversation"] != now:
+                if row is None or (part["conversation"], part["tree"]) != now:
                     if row is not None:
                         done.append(row | {"turns_sha256": all_turns.hexdigest(), "loss_sha256": under_loss.hexdigest()})
-                    now, all_turns, under_loss = part["conversation"], hashlib.sha256(), hashlib.sha256()
-                    row = {"conversation": now, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+                    now, all_turns, under_loss = (part["conversation"], part["tree"]), hashlib.sha256(), hashlib.sha256()
+                    row = {"conversation": now[0], "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
                 for role, text in parse_messages(part["text"]):
                     all_turns.update(f"{role}\n{text}\n".encode())
                     row["n_turns"] += 1

@@ -88,8 +88,13 @@ def chunk_set(text: str) -> Column:
 
 
 def fingerprint_text(chunks: Column) -> Column:
-    """A chunk set as text: its size in bytes and a digest of all chunks, equal for equal texts."""
-    return F.concat_ws("-", _weight(chunks).cast("string"), F.sha2(F.array_join(chunks.cast("array<string>"), ","), 256))
+    """A chunk set as text: its numbers in order, between commas. Equal texts have equal fingerprints."""
+    return F.array_join(chunks.cast("array<string>"), ",")
+
+
+def read_fingerprint(fingerprint: Column) -> Column:
+    """The chunk set that ``fingerprint_text`` wrote, to compare stored fingerprints."""
+    return F.when(fingerprint == "", F.array().cast("array<long>")).otherwise(F.split(fingerprint, ",").cast("array<long>"))
 
 
 def _weight(chunks: Column) -> Column:

@@ -113,19 +113,12 @@ def learn_languages(
     labelled text the model knows no language.
     """
     shared_folder(documents.sparkSession)
-    labelled = documents.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    order = Window.partitionBy("_language").orderBy(F.xxhash64("_key"), "_key")
-    chosen = (
-        documents.where(F.col(language).isNotNull())
-        .select(F.col(language).alias("_language"), F.col(key).alias("_key"))
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= sample)
-        .select("_key")
-        .distinct()
-    )
-    texts = labelled.join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left_semi").select(
-        F.col(language).alias("language"), F.col(text).alias("text")
+    labelled = documents.where(F.col(language).isNotNull()).select(
+        F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text")
     )
+    order = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
+    chosen = labelled.select("language", "key").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).select("key").distinct()
+    texts = labelled.where(F.col("text").rlike(r"\p{L}")).join(F.broadcast(chosen), "key", "left_semi").select("language", "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,5 +186,5 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(cosine), pa.array(far)], ["lang_pred", "score", "rejected"])
 
     added = ("lang_pred", "score", "rejected")
-    kept: list[Column] = [F.col(c) for c in documents.columns if c not in added]
-    return documents.withColumn("_judged", judged(text)).select(*kept, *(f"_judged.{name}" for name in added))
+    kept = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c not in added))
+    return documents.select(kept.alias("row"), judged(text).alias("judged")).select("row.*", "judged.*")

@@ -136,6 +136,9 @@ _WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
 
+#: The label of texts that reserve their rights.
+RESERVED = "proprietary"
+
 DETECTIONS = "array<struct<label:string,form:string,first_word:long,words:int,confidence:double,kept:boolean>>"
 
 
@@ -215,6 +218,9 @@ def scan(text: bytes, rules: tuple[Signature, ...], gate: frozenset[bytes]) -> t
                 "kept": kept,
             }
         )
+    if any(find["kept"] and find["label"] != RESERVED for find in out):
+        for find in out:
+            find["kept"] = find["kept"] and find["label"] != RESERVED
     return len(words), out
 
 
@@ -224,7 +230,8 @@ def scan_licenses(documents: DataFrame, text: str = "text", phrases: Mapping[str
     A word is a run of ASCII letters, digits and non-ASCII characters.
     ``detections`` lists every find with its label, the form it has, its place
     in words and its confidence; ``kept`` is false where a find of the same or a
-    higher rank holds it. A null or empty text has no words and no detections.
+    higher rank holds it. Reserved rights only count in a text without a license:
+    most notices reserve all rights before they grant some. A null or empty text has no words and no detections.
     Columns of these two names that the input has are replaced; repeated rows
     are scanned alike.
     """
@@ -244,7 +251,6 @@ def scan_licenses(documents: DataFrame, text: str = "text", phrases: Mapping[str
         )
 
     return (
-        documents.drop("n_words", "detections")
-        .withColumn("_scan", scanned(text))
-        .select(*(F.col(c) for c in documents.columns if c not in ("n_words", "detections")), "_scan.n_words", "_scan.detections")
+        documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns if c not in ("n_words", "detections"))).alias("row"), scanned(text).alias("scan"))
+        .select("row.*", "scan.*")
     )

@@ -55,7 +55,7 @@ def deal(rooms: np.ndarray, drawn: int, random: np.random.Generator) -> np.ndarr
     return out
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, cell_rows: int = 1_000_000) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, cell_rows: int = 1_000_000, cell_bytes: int = 128 << 20) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard, to each row.
 
     Shard sizes differ by one row at most, slots count from 0 without gaps, and
@@ -64,14 +64,18 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, cell_r
     empty table gives an empty one. Columns named ``shard`` or ``slot`` are
     replaced. ``seed`` repeats a shuffle of equal partitions.
 
-    A shard is ordered in cells of about ``cell_rows`` rows, so no task holds a
-    whole shard. The rows are checkpointed once in the cluster's shared folder,
+    A shard is ordered in cells of about ``cell_rows`` rows or ``cell_bytes`` of
+    text, whichever is less, so no task holds a whole shard. The rows are checkpointed once in the cluster's shared folder,
     and dealing them is repeatable from there; pass only the columns that have
     to move.
     """
     shared_folder(rows.sparkSession)
-    rows = rows.drop("shard", "slot").coalesce(MAX_PARTITIONS).checkpoint().withColumn("_part", F.spark_partition_id())
-    counts = {part: count for part, count in rows.groupBy("_part").count().collect()}
+    rows = rows.drop("shard", "slot").select(F.struct("*").alias("row")).coalesce(MAX_PARTITIONS).checkpoint()
+    rows = rows.withColumn("part", F.spark_partition_id())
+    texts = [F.octet_length(F.col(f"row.`{f.name}`")) for f in rows.schema["row"].dataType if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    size = sum((F.coalesce(text, F.lit(0)) for text in texts), F.lit(0).cast("long"))
+    found = rows.groupBy("part").agg(F.count("*"), F.sum(size)).collect()
+    counts, held = {part: count for part, count, _ in found}, sum(size for _, _, size in found)
     total = sum(counts.values())
     rooms = np.array([total // shards + (shard < total % shards) for shard in range(shards)], np.int64)
     random, matrix = np.random.default_rng(seed), {}
@@ -86,27 +90,21 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, cell_r
             if not len(batch):
                 continue
             if random is None:
-                part = batch.column("_part")[0].as_py()
+                part = batch.column(1)[0].as_py()
                 left, random = sent.value[part].copy(), np.random.default_rng([seed, part])
             took = deal(left, len(batch), random)
             left -= took
             shard = random.permutation(np.repeat(np.arange(shards, dtype=np.int32), took))
             key = random.integers(0, 1 << 62, len(batch))
-            columns = [c for name, c in zip(batch.schema.names, batch.columns, strict=True) if name != "_part"]
-            names = [name for name in batch.schema.names if name != "_part"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(shard), pa.array(key)], [*names, "shard", "_key"])
-
-    cells = max(1, -(-total // (shards * cell_rows)))
-    schema = T.StructType([*rows.drop("_part").schema, T.StructField("shard", T.IntegerType()), T.StructField("_key", T.LongType())])
-    moved = rows.mapInArrow(dealt, schema).withColumn("_cell", F.col("_key") % cells)
-    before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = moved.groupBy("shard", "_cell").count().select(
-        "shard", "_cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
-    )
-    place = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_key"))
-    return (
-        moved.withColumn("_place", place)
-        .join(offsets, ["shard", "_cell"])
-        .withColumn("slot", F.col("_before") + F.col("_place") - 1)
-        .select(*rows.drop("_part").columns, "shard", "slot")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shard), pa.array(key)], ["row", "shard", "key"])
+
+    cells = max(1, -(-total // (shards * cell_rows)), -(-held // (shards * cell_bytes)))
+    schema = T.StructType([rows.schema["row"], T.StructField("shard", T.IntegerType()), T.StructField("key", T.LongType())])
+    moved = rows.mapInArrow(dealt, schema).withColumn("cell", F.col("key") % cells)
+    before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = moved.groupBy("shard", "cell").count().select(
+        "shard", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")
     )
+    place = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("key"))
+    placed = moved.withColumn("place", place).join(offsets, ["shard", "cell"])
+    return placed.select("row.*", "shard", (F.col("before") + F.col("place") - 1).alias("slot"))

@@ -149,19 +149,16 @@ def filter_urls(
         return pa.array(automaton.last_match(*utf8(canonical)), pa.int32())
 
     def named(values: Sequence[str | None]) -> Column:
-        return F.get(F.array(*(F.lit(value).cast("string") for value in values)), F.col("_matched"))
+        return F.get(F.array(*(F.lit(value).cast("string") for value in values)), F.col("matched"))
 
     none = [None] * len(blocked)
     host, path = host_and_path(F.col(url))
-    judged = pages.withColumns({"_host": host, "_path": path}).withColumn(
-        "_matched", matched(F.concat(F.lit("."), "_host", "_path"))
-    )
-    return judged.withColumns(
-        {
-            "host": F.col("_host"),
-            "path": F.col("_path"),
-            "rule": named([*none, *(rule.name for rule in ordered)]),
-            "verdict": F.coalesce(named([*("block" for _ in blocked), *(r.verdict for r in ordered)]), F.lit("allow")),
-            "blocked_by": named([*blocked, *(None for _ in ordered)]),
-        }
-    ).drop("_host", "_path", "_matched")
+    added = {
+        "rule": named([*none, *(rule.name for rule in ordered)]),
+        "verdict": F.coalesce(named([*("block" for _ in blocked), *(r.verdict for r in ordered)]), F.lit("allow")),
+        "blocked_by": named([*blocked, *(None for _ in ordered)]),
+    }
+    kept = [c for c in pages.columns if c not in ("host", "path", *added)]
+    judged = pages.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), host.alias("host"), path.alias("path"))
+    judged = judged.withColumn("matched", matched(F.concat(F.lit("."), "host", "path")))
+    return judged.select("row.*", "host", "path", *(column.alias(name) for name, column in added.items()))

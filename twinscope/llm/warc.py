@@ -179,7 +179,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     wanted = measured.where("refers_to is not null").select("refers_to").distinct()
     originals = originals.join(wanted, "refers_to", "left_semi").dropDuplicates(["refers_to"])
-    joined = measured.join(originals, "refers_to", "left")
+    # responses refer to nothing, so only revisits are joined
+    joined = measured.where("refers_to is not null").join(originals, "refers_to", "left")
+    joined = joined.unionByName(measured.where("refers_to is null"), allowMissingColumns=True)
     return joined.select(
         "key",
         "record_type",
