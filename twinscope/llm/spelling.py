@@ -111,6 +111,18 @@ def _starts(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return word, np.where(place < front[word], place, place + (lengths - 1 - count)[word])
 
 
+def _pair_bits(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """64 bits for each word, of which each pair of letters that follow one another sets one.
+
+    One edit takes at most two pairs away and brings at most two.
+    """
+    following = np.append(letters[1:], np.uint64(0))
+    bits = np.uint64(1) << (mix(letters << np.uint64(8) | following) >> np.uint64(58))
+    ends = np.cumsum(lengths)
+    bits[ends - 1] = 0
+    return np.bitwise_or.reduceat(bits, ends - lengths).view(np.int64)
+
+
 def _keys(gram: np.ndarray, place: np.ndarray, length: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """The list of a gram at a place of words of a length, for near words of the same length or a shorter one."""
     where = (place.astype(np.uint64) << np.uint64(33)) | (length.astype(np.uint64) << np.uint64(1)) | shorter.astype(np.uint64)
@@ -160,10 +172,11 @@ def near_words(words: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 letters, lengths = _letters(part.column(0))
+                columns = [*part.columns, pa.array(_pair_bits(letters, lengths))]
                 for shorter in (0, 1):
                     word, place, gram, _ = _decomposed(letters, lengths, lengths - shorter, frequent)
                     key = _keys(gram, place, lengths[word], np.full(len(word), shorter))
-                    yield pa.RecordBatch.from_arrays([pa.array(key), *(c.take(pa.array(word)) for c in part.columns)], ["key", "b", "b_n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(key), *(c.take(pa.array(word)) for c in columns)], ["key", "b", "b_n", "b_bits"])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each word with the lists that it merges."""
@@ -171,6 +184,7 @@ def near_words(words: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 letters, lengths = _letters(part.column(0))
+                columns = [*part.columns, pa.array(_pair_bits(letters, lengths))]
                 word, place, gram, size = _decomposed(letters, lengths, lengths, frequent)
                 # a gram that could not grow on is frequent; the longer it is, the shorter its list
                 stuck = np.zeros(len(gram), bool)
@@ -181,13 +195,14 @@ def near_words(words: DataFrame) -> DataFrame:
                 for longer in (0, 1):
                     for side, row in enumerate(chosen):  # behind an inserted letter all places move by one
                         key = _keys(gram[row], place[row] + longer * side, lengths + longer, np.full(len(every), longer))
-                        yield pa.RecordBatch.from_arrays([pa.array(key), *part.columns], ["key", "a", "a_n"])
+                        yield pa.RecordBatch.from_arrays([pa.array(key), *columns], ["key", "a", "a_n", "a_bits"])
 
     rows = words.select("word", "n")
-    lists = rows.mapInArrow(listed, "key long, b string, b_n long")
-    asked = rows.mapInArrow(merged, "key long, a string, a_n long")
+    lists = rows.mapInArrow(listed, "key long, b string, b_n long, b_bits long")
+    asked = rows.mapInArrow(merged, "key long, a string, a_n long, a_bits long")
     near = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
-    return asked.join(lists, "key").where(near & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n").distinct()
+    alike = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4
+    return asked.join(lists, "key").where(near & alike & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n").distinct()
 
 
 def group_variants(words: DataFrame, times: int = 10) -> DataFrame:
