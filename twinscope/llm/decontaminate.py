@@ -277,6 +277,7 @@ class LeakFinder:
         for size, pieces in self.of_window.items():
             if not len(pieces):
                 continue
+            of_piece = self.terms[:, :size]  # a window's pieces have no more words than it
             step = size // 4
             made = np.maximum(0, -(-(counts - size) // step)) + (counts > 0)
             document = np.repeat(np.arange(len(counts)), made)
@@ -300,10 +301,11 @@ class LeakFinder:
                 around = np.zeros((len(chosen), TERMS + 1), bool)
                 place = np.minimum(low[:, None] + np.arange(2 * size), high[:, None] - 1)
                 around[np.arange(len(chosen))[:, None], term[place]] = True
+                held = around.ravel()
                 for some in range(0, len(near), 1 << 16):
                     part = slice(some, some + (1 << 16))
                     piece, here = pieces[near[part]], window[part]
-                    enough = around[here[:, None], self.terms[piece]].sum(axis=1) / self.sizes[piece] >= REWORDED
+                    enough = held[here[:, None] * (TERMS + 1) + of_piece[piece]].sum(axis=1) / self.sizes[piece] >= REWORDED
                     here = here[enough]
                     found = (owner[here], piece[enough], cosine[part][enough], low[here], high[here])
                     yield from zip(*(column.tolist() for column in found), strict=True)
