@@ -36,6 +36,9 @@ WINDOWS = (16, 32, 64)
 #: Windows begin at every quarter of their size, so their words are added up in units of this many.
 UNIT = WINDOWS[0] // 4
 
+#: Windows that are placed at once, few enough for a processor's cache, and neighbours whose words are counted together.
+AT_ONCE, TOGETHER = 1024, 8
+
 #: Cosine, inside the latent space, from which a window is compared with an item.
 NEAR = 0.25
 
@@ -217,6 +220,15 @@ class LeakFinder:
         self.vectors = np.array(vectors, np.float32).reshape(-1, directions.shape[1])
         self.of_window = {size: np.flatnonzero([p.window == size for p in self.pieces]) for size in WINDOWS}
         self.sizes = np.array([p.size for p in self.pieces])
+        self.most = {size: self._most(pieces) for size, pieces in self.of_window.items()}
+
+    def _most(self, pieces: np.ndarray) -> np.ndarray:
+        """How often any of the pieces has each term at most."""
+        most = np.zeros(TERMS, np.int64)
+        for piece in pieces:
+            term, times = np.unique(self.terms[piece, : self.sizes[piece]], return_counts=True)
+            most[term] = np.maximum(most[term], times)
+        return most
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """The leaks in each text, each item once, in the order of their numbers."""
@@ -272,7 +284,7 @@ class LeakFinder:
         padded[np.arange(len(term)) + np.repeat((unit_ends - units) * UNIT - (ends - counts), counts)] = term
         sums = np.zeros((int(unit_ends[-1]) + 1, self.space.shape[1]), np.float32)
         for k in range(UNIT):
-            sums[1:] += self.space[padded[k::UNIT]]
+            sums[1:] += self.space.take(padded[k::UNIT], axis=0)
         np.cumsum(sums, axis=0, out=sums)
         for size, pieces in self.of_window.items():
             if not len(pieces):
@@ -286,29 +298,38 @@ class LeakFinder:
             end = np.minimum(begin + size, ends[document])
             unit = unit_ends[document] - units[document] + number * (step // UNIT)
             unit_end = np.minimum(unit + size // UNIT, unit_ends[document])
-            for at in range(0, len(begin), 4096):
-                a, b = begin[at : at + 4096], end[at : at + 4096]
-                placed = sums[unit_end[at : at + 4096]] - sums[unit[at : at + 4096]]
-                placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
-                cosines = self.vectors[pieces] @ placed.T
-                near, window = np.nonzero(cosines >= NEAR)
-                cosine = cosines[near, window]
-                chosen, window = np.unique(window, return_inverse=True)
-                owner = document[at + chosen]
-                low = np.maximum(a[chosen] - size // 2, ends[owner] - counts[owner])
-                high = np.minimum(b[chosen] + size // 2, ends[owner])
-                # how many words of a piece are around a window bounds their common subsequence
-                around = np.zeros((len(chosen), TERMS + 1), bool)
-                place = np.minimum(low[:, None] + np.arange(2 * size), high[:, None] - 1)
-                around[np.arange(len(chosen))[:, None], term[place]] = True
+            low = np.maximum(begin - size // 2, ends[document] - counts[document])
+            high = np.minimum(end + size // 2, ends[document])
+            # a window without enough of the pieces' words around it can't hold any of them
+            passed = np.append(0, np.cumsum(self.most[size][term]))
+            kept = np.flatnonzero(passed[high] - passed[low] >= REWORDED * self.sizes[pieces].min())
+            document, run_number, unit, unit_end, low, high = (
+                column[kept] for column in (document, number // TOGETHER, unit, unit_end, low, high)
+            )
+            for at in range(0, len(kept), AT_ONCE):
+                some = slice(at, at + AT_ONCE)
+                placed = sums.take(unit_end[some], axis=0) - sums.take(unit[some], axis=0)
+                placed /= np.maximum(np.sqrt(np.einsum("ij,ij->i", placed, placed)), 1e-9)[:, None]
+                cosines = placed @ self.vectors[pieces].T
+                # neighbouring windows of a document share most words, so they are looked at together first
+                a, b, owner = low[some], high[some], document[some]
+                starts = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(run_number[some], prepend=-1) != 0))
+                run, near = np.nonzero(np.maximum.reduceat(cosines, starts, axis=0) >= NEAR)
+                # how many words of a piece are around some windows bounds their common subsequence
+                first, last = a[starts], b[np.append(starts[1:], len(a)) - 1]
+                around = np.zeros((len(starts), TERMS + 1), bool)
+                place = np.minimum(first[:, None] + np.arange(2 * size + (TOGETHER - 1) * step), last[:, None] - 1)
+                around[np.arange(len(starts))[:, None], term[place]] = True
                 held = around.ravel()
-                for some in range(0, len(near), 1 << 16):
-                    part = slice(some, some + (1 << 16))
-                    piece, here = pieces[near[part]], window[part]
-                    enough = held[here[:, None] * (TERMS + 1) + of_piece[piece]].sum(axis=1) / self.sizes[piece] >= REWORDED
-                    here = here[enough]
-                    found = (owner[here], piece[enough], cosine[part][enough], low[here], high[here])
-                    yield from zip(*(column.tolist() for column in found), strict=True)
+                for part in range(0, len(near), 1 << 16):
+                    piece, here = near[part : part + (1 << 16)], run[part : part + (1 << 16)]
+                    words_held = held[(here * (TERMS + 1))[:, None] + of_piece[pieces[piece]]].sum(axis=1)
+                    enough = words_held >= REWORDED * self.sizes[pieces[piece]]
+                    for k, window in zip(piece[enough].tolist(), here[enough].tolist(), strict=True):
+                        stop = starts[window + 1] if window + 1 < len(starts) else len(a)
+                        for w in range(int(starts[window]), int(stop)):
+                            if cosines[w, k] >= NEAR:
+                                yield int(owner[w]), int(pieces[k]), float(cosines[w, k]), int(a[w]), int(b[w])
 
     def _compare(self, found: dict[int, tuple[int, int, float]], number: int, cosine: float, text: np.ndarray) -> None:
         """Keep the most that any window holds of a piece, if that is enough of it."""
