@@ -24,21 +24,21 @@ from twinscope.session import shared_folder
 LOAD = ("order_id", "loaded_at")
 
 
-def _load(keys: Sequence[str]) -> Column:
+def load_key(keys: Sequence[str]) -> Column:
     """The key columns as one value; NULLs in it are equal."""
     return F.struct(*[col(k).alias(f"k{i}") for i, k in enumerate(keys)])
 
 
 def planned_batches(plan: DataFrame, keys: Sequence[str] = LOAD, batch: str = "batch_id") -> DataFrame:
     """``load`` and ``batch``: one row for each load of the plan, however often it is listed."""
-    return plan.groupBy(_load(keys).alias("load")).agg(F.min(col(batch)).alias("batch"))
+    return plan.groupBy(load_key(keys).alias("load")).agg(F.min(col(batch)).alias("batch"))
 
 
 def with_planned_batch(
     source: DataFrame, plan: DataFrame, name: str, keys: Sequence[str] = LOAD, batch: str = "batch_id"
 ) -> DataFrame:
     """The source's rows with their planned batch in a new column ``name``, NULL where the plan lacks the load."""
-    rows = source.select(F.struct(*[col(c) for c in source.columns]).alias("row"), _load(keys).alias("load"))
+    rows = source.select(F.struct(*[col(c) for c in source.columns]).alias("row"), load_key(keys).alias("load"))
     found = rows.join(planned_batches(plan, keys, batch), "load", "left")
     return found.select("row.*", F.col("batch").alias(name))
 
@@ -61,7 +61,7 @@ def batch_reconciliation(
     def counted(df: DataFrame, in_source: int) -> DataFrame:
         values = df.drop(batch)
         return df.select(
-            _load(keys).alias("load"),
+            load_key(keys).alias("load"),
             F.struct(row_hash(values, 1).alias("a"), row_hash(values, 2).alias("b")).alias("print"),
             col(batch).alias("batch"),
             F.lit(in_source).alias("s"),

@@ -32,7 +32,7 @@ import re
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,27 +134,29 @@ class Binding:
         self.spark = spark
         self.schema = schema
         self.views: list[str] = []
-        self.tables = ""
+        self.bodies: dict[str, str] = {}
 
     def __enter__(self) -> Binding:
         tag = uuid.uuid4().hex[:12]
-        ctes = []
         for i, (name, df) in enumerate(self.schema.tables.items()):
             view = f"twinscope_{tag}_{i}"
             df.createOrReplaceTempView(view)
             self.views.append(view)
-            ctes.append(f"{quote_identifier(name)} AS (SELECT * FROM {view})")
-        self.tables = ",\n".join(ctes)
+            self.bodies[name] = f"SELECT * FROM {view}"
         return self
 
     def __exit__(self, *exc: object) -> None:
         for view in self.views:
             self.spark.catalog.dropTempView(view)
 
-    def query(self, statement: str) -> DataFrame:
-        """The rule as a DataFrame; raises unless it is one query that Spark can analyse."""
+    def query(self, statement: str, bodies: Mapping[str, str] | None = None) -> DataFrame:
+        """The rule as a DataFrame; raises unless it is one query that Spark can analyse.
+
+        ``bodies`` has the tables that the rule sees as queries, by default all of the schema's.
+        """
         name = f"rule_{uuid.uuid4().hex[:12]}"
-        tables = f"WITH {self.tables}" if self.tables else ""
+        named = [f"{quote_identifier(n)} AS ({q})" for n, q in (self.bodies if bodies is None else bodies).items()]
+        tables = "WITH " + ",\n".join(named) if named else ""
         self.spark.sql(f"{tables} SELECT * FROM (\n{statement}\n)")
         return self.spark.sql(f"{tables}{',' if tables else 'WITH '} {name} AS (\n{statement}\n) SELECT * FROM {name}")
 

@@ -26,19 +26,22 @@ from twinscope.operators import (
     drift,
     drilldown,
     history,
+    impact,
     inventory,
     kpis,
+    masking,
     mirror,
     quality,
     quarantine,
     reconcile,
+    redeploy,
     sketches,
     states,
 )
 from twinscope.plans import workflows
 from twinscope.session import fresh_folder
 from twinscope.sources import export, layout
-from twinscope.sources.tableset import TableSet
+from twinscope.sources.tableset import TableSet, quote_identifier, sql_string
 
 # Parameters of the standard runs.
 ROW_COUNT_MIN_ROWS = 1000
@@ -47,6 +50,12 @@ LINE_KEY = ("order_id", "line_no")
 PLANNED_BATCH = "planned_batch"
 STATES_AS_OF = datetime(2025, 7, 1)
 ORDER_VALUES = ("order_ts", "loaded_at", "amount", "quantity", "discount")
+PERSONAL_COLUMNS = {
+    "customer_id": masking.REPLACED,
+    "ship_to.city": masking.REPLACED,
+    "ship_to.postcode": masking.REPLACED,
+    "note": masking.BLANKED,
+}
 RUN_CATEGORY = "ORDER_LINES"
 RUN_ABBREVIATIONS = ("ORD_ID_NOT_NULL", "ORPHAN_LINES", "DROP_ATTEMPT", "TOP_STATUS")
 SELECTED_CATEGORY = "ORDER_LINES"
@@ -264,6 +273,19 @@ def rule_table_validation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rule_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables and columns that each stored test and KPI needs, and which of
+    them the clone lacks or changed; no rule runs."""
+    source = layout.source_schema(spark, folder)
+    tests = source.table(layout.TEST_CASES).selectExpr(
+        f"'{layout.TEST_CASES}' AS rule_table", "test_case_id AS rule_id", "test_abbreviation AS rule_name", "sql_code AS statement"
+    )
+    stored = source.table(layout.ORDER_KPIS).selectExpr(
+        f"'{layout.ORDER_KPIS}' AS rule_table", "kpi_id AS rule_id", "kpi_name AS rule_name", "kpi_value AS statement"
+    )
+    return impact.rule_impact(spark, source, layout.clone_schema(spark, folder), tests.unionByName(stored))
+
+
 def export_report(spark: SparkSession, folder: str) -> DataFrame:
     """The test run written as a test_results_ CSV report, read back as text."""
     source = layout.source_schema(spark, folder)
@@ -472,3 +494,29 @@ def mirror_then_drift(spark: SparkSession, folder: str) -> DataFrame:
     copy = TableSet.from_namespace(spark, target)
     cmp = drift.tableset_comparison(spark, source, copy)
     return drift.schema_drift(cmp).select(*drift.DRIFT_COLUMNS)
+
+
+def masked_mirror(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Mirror the source schema with its personal data replaced, so that tests,
+    KPIs and joins still run there; returns the mirror's order_data.
+
+    ``key`` is the secret that replacements depend on, by default the setting
+    ``spark.twinscope.masking.secret``.
+    """
+    masks = {"order_data": PERSONAL_COLUMNS}
+    source = masking.mask_tables(layout.source_schema(spark, folder), masks, masking.masking_key(spark, key))
+    target, location = _mirror_target(spark)
+    report = mirror.mirror_schema(spark, source, target, location=location)
+    failed = [row.table_name for row in report.where(F.col("status") != mirror.SUCCESS).collect()]
+    if failed:
+        raise RuntimeError(f"the mirror {target} is incomplete: {', '.join(failed)}")
+    return TableSet.from_namespace(spark, target).table("order_data")
+
+
+def batch_redeploy(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the orders that a deployment lost into a copy of the clone's table,
+    under their planned batches; returns the added rows."""
+    target, location = _mirror_target(spark)
+    spark.sql(f"CREATE NAMESPACE {quote_identifier(target)} LOCATION {sql_string(location)}")
+    plan = layout.read_table(spark, folder, layout.LOAD_BATCHES)
+    return redeploy.redeploy(*_order_data_pair(spark, folder), plan, target, "order_data")
